@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagscope.operators import prepare, profile, ranking, tags, trends, words
+from tagscope.operators import embeddings, neighbours, prepare, profile, ranking, tags, trends, words
 from tagscope.plans.archive import Archive
 from tagscope.sources.sinks import fresh_path, write_table
 
@@ -244,3 +244,52 @@ def tag_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_words_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     return tags.title_words_by_tag(archive.words("id"), _with_tags(archive), 5)
+
+
+# Embeddings ------------------------------------------------------------------
+
+def title_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train title word vectors and write them as a table: word, vector."""
+    trained = embeddings.title_word_vectors(Archive(spark, data_dir).tokens, **embeddings.DEFAULTS)
+    return write_table(trained, fresh_path(spark, "title_word_vectors"))
+
+
+def tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train tag vectors on each question's tag list and write them as a table: tag, vector."""
+    lists = tags.tag_lists(Archive(spark, data_dir).tags)
+    trained = embeddings.tag_vectors(lists, **embeddings.DEFAULTS)
+    return write_table(trained, fresh_path(spark, "tag_vectors"))
+
+
+def title_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most similar title words for each title probe term."""
+    probes = [t for t, _ in trends.collect_terms(Archive(spark, data_dir).terms, "title_probes")]
+    vectors = title_word_vectors(spark, data_dir)
+    return embeddings.probe_neighbours(vectors, probes, 10, key="word", lower=True)
+
+
+def tag_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most similar tags for each tag probe, used exactly as given."""
+    probes = [t for t, _ in trends.collect_terms(Archive(spark, data_dir).terms, "tag_probes")]
+    vectors = tag_vectors(spark, data_dir)
+    return embeddings.probe_neighbours(vectors, probes, 10, key="tag", lower=False)
+
+
+def all_title_word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Related-terms table: the ten nearest words of every title-vocabulary word."""
+    return embeddings.all_neighbours(title_word_vectors(spark, data_dir), 10, key="word")
+
+
+def all_tag_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Related-tags table: the ten nearest tags of every tag-vocabulary tag."""
+    return embeddings.all_neighbours(tag_vectors(spark, data_dir), 10, key="tag")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ten nearest stored vectors of every valid stored vector."""
+    return neighbours.embedding_neighbours(Archive(spark, data_dir).embeddings, 10)
+
+
+def approx_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten nearest stored vectors, searched only within SimHash buckets."""
+    return neighbours.approx_embedding_neighbours(Archive(spark, data_dir).embeddings, 10)
