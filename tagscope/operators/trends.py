@@ -62,8 +62,16 @@ def term_counts(words: DataFrame, terms: list[tuple[str, int]], years: Iterable[
         .groupBy("year", F.col("word").alias("term"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    grid = _term_grid(_years(words.sparkSession, years), terms)
-    return grid.join(hits, ["year", "term"], "left").select(
+    return complete_term_counts(hits, terms, years)
+
+
+def complete_term_counts(hits: DataFrame, terms: list[tuple[str, int]], years: Iterable[int] = TREND_YEARS) -> DataFrame:
+    """Spread (year, term, occurrences) counts onto every requested year and term, zeros included.
+
+    Columns: year, term, position, occurrences.
+    """
+    grid = _term_grid(_years(hits.sparkSession, years), terms)
+    return grid.join(hits.select("year", "term", "occurrences"), ["year", "term"], "left").select(
         "year", "term", "position", F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences")
     )
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagscope.operators import embeddings, neighbours, prepare, profile, ranking, tags, trends, words
+from tagscope.operators import embeddings, neighbours, prepare, profile, ranking, sketches, tags, trends, words
+from tagscope import streaming
 from tagscope.plans.archive import Archive
 from tagscope.sources.sinks import fresh_path, write_table
 
@@ -293,3 +294,78 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate ten nearest stored vectors, searched only within SimHash buckets."""
     return neighbours.approx_embedding_neighbours(Archive(spark, data_dir).embeddings, 10)
+
+
+# Approximate summaries -------------------------------------------------------
+
+def approx_distinct_owners_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_owners_per_year(Archive(spark, data_dir).questions)
+
+
+def approx_distinct_words_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_words_per_year(Archive(spark, data_dir).words())
+
+
+def approx_score_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_score_quantiles_by_year(Archive(spark, data_dir).questions)
+
+
+def approx_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_word_frequency(Archive(spark, data_dir).words("id"), 20)
+
+
+# Streaming ---------------------------------------------------------------------
+# Each job streams the archive's raw files until everything present has been
+# processed (an available-now trigger), then returns the table it maintains.
+# A long-running deployment uses the same functions with a processing-time
+# trigger and the same checkpoint folder, and resumes from it after a stop.
+
+def stream_load_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load arriving question records into the typed questions table, each id once."""
+    archive = Archive(spark, data_dir)
+    table, checkpoint = fresh_path(spark, "questions_stream"), fresh_path(spark, "questions_stream_checkpoint")
+    raw = streaming.raw_question_stream(spark, archive.path("questions"))
+    streaming.load_question_stream(raw, table, checkpoint).awaitTermination()
+    return spark.read.schema(_TYPED_SCHEMA).parquet(table)
+
+
+_TYPED_SCHEMA = "id bigint, owner_user_id bigint, title string, score double, year int, month int, hour int"
+
+
+def _run_counts(spark: SparkSession, counts: DataFrame, name: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
+    table, checkpoint = fresh_path(spark, name), fresh_path(spark, f"{name}_checkpoint")
+    streaming.write_count_updates(counts, table, checkpoint).awaitTermination()
+    return streaming.read_current_counts(spark, table, keys, values, schema)
+
+
+def stream_questions_per_year_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running questions per (year, hour) over arriving records, each id counted once."""
+    raw = streaming.raw_question_stream(spark, Archive(spark, data_dir).path("questions"))
+    counts = streaming.year_hour_counts(streaming.typed_question_stream(raw))
+    return _run_counts(spark, counts, "year_hour_counts", ["year", "hour"], ["questions"],
+                       "year int, hour int, questions bigint")
+
+
+def stream_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running occurrences of every title word over arriving records, each id counted once."""
+    raw = streaming.raw_question_stream(spark, Archive(spark, data_dir).path("questions"))
+    counts = streaming.word_counts(streaming.typed_question_stream(raw))
+    return _run_counts(spark, counts, "word_counts", ["word"], ["occurrences"], "word string, occurrences bigint")
+
+
+def stream_tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running uses of every tag over arriving tag rows."""
+    raw = streaming.raw_tag_stream(spark, Archive(spark, data_dir).path("question_tags"))
+    return _run_counts(spark, streaming.tag_counts(raw), "tag_counts", ["tag"], ["uses"], "tag string, uses bigint")
+
+
+def stream_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly language keyword counts and ranks kept current over arriving records."""
+    archive = Archive(spark, data_dir)
+    terms = trends.collect_terms(archive.terms, "languages")
+    raw = streaming.raw_question_stream(spark, archive.path("questions"))
+    counts = streaming.term_year_counts(streaming.typed_question_stream(raw), [t for t, _ in terms], trends.TREND_YEARS)
+    current = _run_counts(spark, counts, "language_counts", ["year", "term"], ["occurrences"],
+                          "year int, term string, occurrences bigint")
+    completed = trends.complete_term_counts(current, terms, trends.TREND_YEARS)
+    return trends.rank_terms(completed).select("year", "term", "occurrences", "rank")
