@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagscope.operators import embeddings, neighbours, prepare, profile, ranking, sketches, tags, trends, words
 from tagscope import streaming
+from tagscope.plans import sql, study
 from tagscope.plans.archive import Archive
 from tagscope.sources.sinks import fresh_path, write_table
 
@@ -369,3 +370,15 @@ def stream_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
                           "year int, term string, occurrences bigint")
     completed = trends.complete_term_counts(current, terms, trends.TREND_YEARS)
     return trends.rank_terms(completed).select("year", "term", "occurrences", "rank")
+
+
+# Whole study and ad-hoc SQL ----------------------------------------------------
+
+def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole study and return the manifest of written results."""
+    return study.full_analysis_run(spark, data_dir)
+
+
+def run_sql_on_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly-best statement, as written, over the typed questions view."""
+    return sql.run_sql_on_questions(spark, data_dir)
