@@ -178,13 +178,16 @@ def lsh_cosine_top_k(
     sample_rows: int = 256,
     max_bucket: int = 4096,
     seed: int = 7,
+    exact_below: int = 20_000,
 ) -> DataFrame:
     """Approximate top-``k`` neighbours of every vector among the others: qid, rank, cid, similarity.
 
     Similarities are exact cosines; only the candidate set is approximate.
     The number of hash bits and tables is tuned on the exact neighbours of a
     random sample of about ``sample_rows`` vectors, so that the expected share
-    of true neighbour pairs found is ``target_recall``.
+    of true neighbour pairs found is ``target_recall``. Below ``exact_below``
+    vectors the blocked exact search costs less than sampling and hashing, so
+    it is used instead (with full recall).
     """
     spark = vectors.sparkSession
     first = vectors.select(F.size(vector).alias("d")).limit(1).collect()
@@ -194,6 +197,8 @@ def lsh_cosine_top_k(
         return spark.createDataFrame([], f"qid {id_type}, rank int, cid {id_type}, similarity double")
     dim = int(first[0]["d"])
     n = vectors.count()
+    if n < exact_below:
+        return cosine_top_k(vectors, vectors, k, id_col, id_col, vector, True)
     probe = vectors.sample(False, min(1.0, sample_rows / max(n, 1)), seed)
     sample_hits = cosine_top_k(probe, vectors, k, id_col, id_col, vector, True)
     sims = np.array([r["similarity"] for r in sample_hits.select("similarity").collect()])

@@ -200,6 +200,10 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INTEGER) AS rank,
 FROM question_tags WHERE tag IS NOT NULL GROUP BY tag ORDER BY rank LIMIT 20
 """
 
+TAG_USES_SQL = """
+SELECT tag, count(*) AS uses FROM question_tags WHERE tag IS NOT NULL GROUP BY tag
+"""
+
 TAG_VOCABULARY_SQL = """
 SELECT tag, count(*) AS uses FROM question_tags WHERE tag IS NOT NULL GROUP BY tag HAVING count(*) >= 5
 """

@@ -238,6 +238,10 @@ SELECT year, count(*) AS questions, avg(len(tokens)) AS mean_tokens,
 FROM title_tokens WHERE year IS NOT NULL AND tokens IS NOT NULL GROUP BY year
 """
 
+WORD_COUNTS_SQL = TITLE_TOKENS_SQL + """
+SELECT word, count(*) AS occurrences FROM title_words GROUP BY word
+"""
+
 TITLE_VOCABULARY_SQL = TITLE_TOKENS_SQL + """
 SELECT word, count(*) AS occurrences FROM title_words GROUP BY word HAVING count(*) >= 5
 """
