@@ -24,8 +24,8 @@ def _fail_unless(ok: Column, value: Column, message: Column) -> Column:
     return F.when(ok, value).otherwise(F.raise_error(message))
 
 
-def load_questions(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed questions: id, owner_user_id, title, score (double), year, month, hour (int).
+def type_questions(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed question records, repeats still in: id, owner_user_id, title, score, year, month, hour.
 
     id, owner and title are copied unchanged; the closed date is dropped. An
     unreadable creation instant gives NULL year, month and hour; unreadable
@@ -60,7 +60,30 @@ def load_questions(raw: DataFrame, strict: bool = False) -> DataFrame:
         month.alias("month"),
         hour.alias("hour"),
     )
-    return typed.dropDuplicates(["id"])
+    return typed
+
+
+def load_questions(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed questions, one row per id: id, owner_user_id, title, score (double), year, month, hour (int).
+
+    De-duplicates on ``id`` alone, so Catalyst prunes every column a later
+    step does not read. Typing rules are those of :func:`type_questions`.
+    """
+    return type_questions(raw, strict).dropDuplicates(["id"])
+
+
+def distinct_questions(raw: DataFrame, columns: tuple[str, ...] = TYPED_COLUMNS[1:], strict: bool = False) -> DataFrame:
+    """Typed questions restricted to ``id`` and ``columns``, one row per id.
+
+    Repeated deliveries of a record are identical copies, so dropping equal
+    rows of any projection that keeps ``id`` leaves one row per id. Unlike
+    de-duplicating on ``id`` alone this stays a hash aggregate when text
+    columns such as the title are kept (``first`` over strings would force a
+    sort-based aggregate), and the key-hashed scan spread still serves as its
+    shuffle.
+    """
+    cols = ["id"] + [c for c in columns if c != "id"]
+    return type_questions(raw, strict).select(*cols).distinct()
 
 
 def load_question_tags(raw: DataFrame) -> DataFrame:

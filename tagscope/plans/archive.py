@@ -18,7 +18,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagscope.operators.prepare import load_question_tags, load_questions
+from tagscope.operators.prepare import TYPED_COLUMNS, distinct_questions, load_question_tags, load_questions
 from tagscope.operators.words import title_words, tokenize_titles
 from tagscope.sources.tables import read_embeddings, read_question_tags, read_questions, read_term_lists
 
@@ -50,6 +50,10 @@ class Archive:
     def questions(self) -> DataFrame:
         return load_questions(self.raw_questions)
 
+    def questions_with(self, *columns: str) -> DataFrame:
+        """Typed questions with ``id`` and the given columns only, one row per id (hash de-duplicated)."""
+        return distinct_questions(self.raw_questions, columns or TYPED_COLUMNS[1:])
+
     @cached_property
     def tags(self) -> DataFrame:
         raw = read_question_tags(self.spark, self.path("question_tags"))
@@ -65,8 +69,9 @@ class Archive:
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return tokenize_titles(self.questions)
+        return tokenize_titles(self.questions_with("year", "title"))
 
     def words(self, *keep: str) -> DataFrame:
         """One row per title token occurrence with the ``keep`` columns (default id, year)."""
-        return title_words(self.questions, keep or ("id", "year"))
+        keep = keep or ("id", "year")
+        return title_words(self.questions_with(*keep, "title"), keep)

@@ -25,7 +25,7 @@ RECENT_YEARS = (2013, 2014, 2015, 2016)
 
 def load_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw question records and write them as the questions table."""
-    typed = Archive(spark, data_dir).questions
+    typed = Archive(spark, data_dir).questions_with(*prepare.TYPED_COLUMNS)
     return write_table(typed, fresh_path(spark, "questions"))
 
 
@@ -73,7 +73,7 @@ def hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def questions_in_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.questions_in_years(Archive(spark, data_dir).questions, RECENT_YEARS)
+    return profile.questions_in_years(Archive(spark, data_dir).questions_with(*prepare.TYPED_COLUMNS), RECENT_YEARS)
 
 
 def score_summary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,21 +91,21 @@ def owner_question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ranking -------------------------------------------------------------------
 
 def top_scored_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.top_scored_questions(Archive(spark, data_dir).questions, 20)
+    return ranking.top_scored_questions(Archive(spark, data_dir).questions_with("score", "title", "year"), 20)
 
 
 def best_questions_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.best_questions_per_year(Archive(spark, data_dir).questions)
+    return ranking.best_questions_per_year(Archive(spark, data_dir).questions_with("score", "title", "year"))
 
 
 def yearly_max_score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.yearly_max_score_matches(Archive(spark, data_dir).questions)
+    return ranking.yearly_max_score_matches(Archive(spark, data_dir).questions_with("score", "title", "year"))
 
 
 # Title words ---------------------------------------------------------------
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words.title_tokens(Archive(spark, data_dir).questions)
+    return words.title_tokens(Archive(spark, data_dir).questions_with("title"))
 
 
 def tokenize_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagscope.operators import embeddings, profile, ranking, tags, trends, words
+from tagscope.operators.prepare import TYPED_COLUMNS
 from tagscope.plans.archive import Archive
 from tagscope.sources.sinks import fresh_path, write_table
 
@@ -40,7 +41,7 @@ def full_analysis_run(
         manifest.append((name, path, written.count()))
         return written
 
-    questions = save("questions", archive.questions)
+    questions = save("questions", archive.questions_with(*TYPED_COLUMNS))
     question_tags = save("question_tags", archive.tags)
     tokens = save("title_tokens", words.tokenize_titles(questions))
     terms = archive.terms
