@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagscope.functions.calendar import creation_parts
 from tagscope.operators.prepare import TYPED_QUESTIONS_SQL
 from tagscope.operators.words import top_k
 
@@ -109,6 +110,26 @@ def score_summary_by_year(questions: DataFrame) -> DataFrame:
     )
 
 
+def closed_share_by_year(raw: DataFrame) -> DataFrame:
+    """Share of each known year's questions that were closed: year, questions, closed, share.
+
+    A question is closed when its closed date is a readable instant; ``NA``
+    marks an open question, and a NULL or unreadable closed date counts as
+    not closed. Each id counts once (repeated deliveries are identical).
+    """
+    flagged = raw.select(
+        "id",
+        creation_parts("creation_date").getField("year").alias("year"),
+        creation_parts("closed_date").getField("valid").alias("closed"),
+    ).distinct()
+    return (
+        flagged.where(F.col("year").isNotNull())
+        .groupBy("year")
+        .agg(_count("questions"), F.count(F.when(F.col("closed"), F.lit(1))).alias("closed"))
+        .withColumn("share", F.col("closed") / F.col("questions"))
+    )
+
+
 def yearly_max_score(questions: DataFrame) -> DataFrame:
     """The highest score of each year value, the NULL year included: year, max_score."""
     return questions.groupBy("year").agg(F.max("score").alias("max_score"))
@@ -169,6 +190,24 @@ SELECT year, count(*) AS questions, count(score) AS score_count, avg(score) AS s
 FROM typed_questions WHERE year IS NOT NULL GROUP BY year
 """
 
+CLOSED_SHARE_BY_YEAR_SQL = TYPED_QUESTIONS_SQL + r"""
+, closed AS (
+    SELECT DISTINCT q.id, trim(q.closed_date, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS c
+    FROM questions q
+),
+flags AS (
+    SELECT t.id, t.year,
+        coalesce(regexp_full_match(c.c, '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2}))?')
+            AND try_strptime(substr(c.c, 1, 10) || ' ' ||
+                             CASE WHEN length(c.c) > 10 THEN substr(c.c, 12, 8) ELSE '00:00:00' END,
+                             '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS is_closed
+    FROM typed_questions t JOIN closed c ON c.id = t.id
+)
+SELECT year, count(*) AS questions, count(*) FILTER (WHERE is_closed) AS closed,
+    count(*) FILTER (WHERE is_closed) / count(*) AS share
+FROM flags WHERE year IS NOT NULL GROUP BY year
+"""
+
 YEARLY_MAX_SCORE_SQL = TYPED_QUESTIONS_SQL + """
 SELECT year, max(score) AS max_score FROM typed_questions GROUP BY year
 """

@@ -93,6 +93,26 @@ def tag_pair_counts(tags: DataFrame) -> DataFrame:
     return pairs.groupBy("tag_a", "tag_b").agg(_count("questions"))
 
 
+def tag_pair_lift(tags: DataFrame, min_questions: int = 5) -> DataFrame:
+    """How much more often two tags share a question than chance would give: tag_a, tag_b, questions, lift.
+
+    lift = shared * N / (questions_a * questions_b), where N is the number of
+    questions with at least one non-null tag and questions_x the number
+    carrying tag x. Pairs sharing fewer than ``min_questions`` questions are
+    left out, as their lift is mostly noise. The per-tag counts have one row
+    per tag; Spark broadcasts them only when their measured size allows.
+    """
+    distinct = tags.where(F.col("tag").isNotNull()).select("question_id", "tag").distinct()
+    per_tag = distinct.groupBy("tag").agg(_count("n"))
+    total = distinct.select("question_id").distinct().count()
+    pairs = tag_pair_counts(tags).where(F.col("questions") >= min_questions)
+    a = per_tag.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a"))
+    b = per_tag.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b"))
+    joined = pairs.join(a, "tag_a").join(b, "tag_b")
+    lift = F.col("questions") * F.lit(float(total)) / (F.col("n_a") * F.col("n_b"))
+    return joined.select("tag_a", "tag_b", "questions", lift.alias("lift"))
+
+
 def _question_tags(with_tags: DataFrame) -> DataFrame:
     """One row per (typed question, distinct tag): the question's columns plus ``tag``."""
     return with_tags.select("id", "year", "score", F.explode(F.array_distinct("tags")).alias("tag"))
@@ -195,6 +215,19 @@ question_tag AS (
 )
 """
 
+TAG_PAIR_LIFT_SQL = """
+WITH d AS (SELECT DISTINCT question_id, tag FROM question_tags WHERE tag IS NOT NULL),
+per_tag AS (SELECT tag, count(*) AS n FROM d GROUP BY tag),
+total AS (SELECT count(DISTINCT question_id) AS total FROM d),
+pairs AS (
+    SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS questions
+    FROM d a JOIN d b ON a.question_id = b.question_id AND a.tag < b.tag
+    GROUP BY a.tag, b.tag HAVING count(*) >= 5
+)
+SELECT p.tag_a, p.tag_b, p.questions, p.questions * t.total / (na.n * nb.n) AS lift
+FROM pairs p JOIN per_tag na ON na.tag = p.tag_a JOIN per_tag nb ON nb.tag = p.tag_b, total t
+"""
+
 TAG_POPULARITY_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INTEGER) AS rank, tag, count(*) AS uses
 FROM question_tags WHERE tag IS NOT NULL GROUP BY tag ORDER BY rank LIMIT 20

@@ -80,6 +80,11 @@ def score_summary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.score_summary_by_year(Archive(spark, data_dir).questions)
 
 
+def closed_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each year's questions that were closed, from the raw closed dates."""
+    return profile.closed_share_by_year(Archive(spark, data_dir).raw_questions)
+
+
 def yearly_max_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.yearly_max_score(Archive(spark, data_dir).questions)
 
@@ -218,6 +223,11 @@ def tag_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_pair_counts(Archive(spark, data_dir).tags)
 
 
+def tag_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag pairs that share questions far more often than chance, by lift."""
+    return tags.tag_pair_lift(Archive(spark, data_dir).tags, 5)
+
+
 def tag_trends_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_trends_by_year(_with_tags(Archive(spark, data_dir)))
 

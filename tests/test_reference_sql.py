@@ -60,6 +60,8 @@ CASES = [
     (jobs.top_questions_per_tag, tags.TOP_QUESTIONS_PER_TAG_SQL),
     (jobs.tag_language_trends, tags.TAG_LANGUAGE_TRENDS_SQL),
     (jobs.title_words_by_tag, tags.TITLE_WORDS_BY_TAG_SQL),
+    (jobs.tag_pair_lift, tags.TAG_PAIR_LIFT_SQL),
+    (jobs.closed_share_by_year, profile.CLOSED_SHARE_BY_YEAR_SQL),
 ]
 
 
