@@ -20,7 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local folder only when unset."""
+    """The session's shared checkpoint folder.
+
+    Only a local-mode session without one gets a fresh local folder; on a
+    cluster a machine-local folder would not be visible to the executors, so
+    the setting is required there.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base.rstrip("/")
@@ -28,6 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     local = tempfile.mkdtemp(prefix="tagscope-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
