@@ -49,7 +49,7 @@ STOP_WORDS: tuple[str, ...] = (
 # One separator per white-space character, as Java's \s without the Unicode
 # flag: space, \t, \n, \x0B, \f, \r. The no-break space is not among them.
 SEPARATOR = r"\s"
-_TRAILING = r"\s+\z"
+_OTHER_BLANKS = "\t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -57,16 +57,21 @@ def _col(c: Column | str) -> Column:
 
 
 def tokenize(text: Column | str) -> Column:
-    """Lower-case and split a string column into an array of tokens."""
+    """Lower-case and split a string column into an array of tokens.
+
+    Every white-space character is first mapped to a plain space, so the
+    split is on one literal character and trailing separators come off with
+    ``rtrim``: no regular expression runs per row.
+    """
     text = _col(text)
-    lowered = F.lower(text)
+    spaced = F.translate(F.lower(text), _OTHER_BLANKS, " " * len(_OTHER_BLANKS))
     # Java's split drops trailing empty strings; Spark's split keeps them, so
-    # trailing separators are removed first (\z: the very end of the text).
-    stripped = F.regexp_replace(lowered, _TRAILING, "")
+    # trailing separators are removed first.
+    stripped = F.rtrim(spaced)
     return (
         F.when(text.isNull(), F.lit(None))
         .when((stripped == F.lit("")) & (text != F.lit("")), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, SEPARATOR, -1))
+        .otherwise(F.split(stripped, " ", -1))
     )
 
 
