@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.functions.calendar import creation_parts
+from tagscope.operators.basics import counts_by, distinct_values, group_maxima, in_years
 from tagscope.operators.prepare import TYPED_QUESTIONS_SQL
 from tagscope.operators.words import top_k
 
@@ -49,12 +50,12 @@ def question_profile(questions: DataFrame, unique_ids: bool = True) -> DataFrame
 
 def distinct_years(questions: DataFrame) -> DataFrame:
     """The creation years present, NULL included when some year is unknown: year."""
-    return questions.select("year").distinct()
+    return distinct_values(questions, "year")
 
 
 def questions_per_year(questions: DataFrame) -> DataFrame:
     """Questions per creation year, unknown years as one NULL row: year, questions."""
-    return questions.groupBy("year").agg(_count("questions"))
+    return counts_by(questions, "year", name="questions")
 
 
 def questions_per_month(questions: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def hour_histogram(questions: DataFrame, years: Iterable[int] = RECENT_YEARS) ->
 
 def questions_in_years(questions: DataFrame, years: Iterable[int] = RECENT_YEARS) -> DataFrame:
     """The questions of the requested years, every column unchanged."""
-    return questions.where(F.col("year").isin([int(y) for y in years]))
+    return in_years(questions, years)
 
 
 def score_summary_by_year(questions: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def closed_share_by_year(raw: DataFrame) -> DataFrame:
 
 def yearly_max_score(questions: DataFrame) -> DataFrame:
     """The highest score of each year value, the NULL year included: year, max_score."""
-    return questions.groupBy("year").agg(F.max("score").alias("max_score"))
+    return group_maxima(questions, "year", "score")
 
 
 def owner_question_counts(questions: DataFrame, k: int = 20) -> DataFrame:

@@ -15,11 +15,11 @@ Two readings of "best question per year" are kept apart:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagscope.operators.basics import matching_group_maxima, top_per_group
 from tagscope.operators.prepare import TYPED_QUESTIONS_SQL
-from tagscope.operators.profile import yearly_max_score
 from tagscope.operators.words import top_k
 
 
@@ -32,21 +32,12 @@ def top_scored_questions(questions: DataFrame, k: int = 20) -> DataFrame:
 
 def best_questions_per_year(questions: DataFrame) -> DataFrame:
     """Every question scoring its year's maximum, ties kept: year, id, score, title."""
-    scored = questions.where(F.col("year").isNotNull() & F.col("score").isNotNull())
-    window = Window.partitionBy("year").orderBy(F.desc("score"))
-    return (
-        scored.select("year", "id", "score", "title", F.rank().over(window).alias("r"))
-        .where(F.col("r") == 1)
-        .drop("r")
-    )
+    return top_per_group(questions.select("year", "id", "score", "title"), "year", "score")
 
 
 def yearly_max_score_matches(questions: DataFrame) -> DataFrame:
     """Questions whose score equals the maximum of any year group: id, score, year, title."""
-    maxima = yearly_max_score(questions).where(F.col("max_score").isNotNull()).select("max_score")
-    return questions.join(
-        maxima, questions["score"] == maxima["max_score"], "left_semi"
-    ).select("id", "score", "year", "title")
+    return matching_group_maxima(questions, "year", "score").select("id", "score", "year", "title")
 
 
 # Reference SQL (DuckDB) over the raw tables.

@@ -39,17 +39,19 @@ def tag_vocabulary(tags: DataFrame, minimum: int = 5) -> DataFrame:
     )
 
 
-def tag_lists(tags: DataFrame) -> DataFrame:
-    """Each question's non-null tags, repeats kept, sorted by code point: question_id, tags.
+def tag_lists(tags: DataFrame, order_by: str | None = None) -> DataFrame:
+    """Each question's non-null tags, repeats kept: question_id, tags.
 
-    Sorting inside the array makes the lists independent of row order and
-    partitioning. Ids without a question record are kept.
+    Tags are sorted by code point, or by ``order_by`` (a column such as a
+    delivered position) and then by tag. Sorting inside the array makes the
+    lists independent of row order and partitioning. Ids without a question
+    record are kept.
     """
-    return (
-        tags.where(F.col("tag").isNotNull())
-        .groupBy("question_id")
-        .agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-    )
+    present = tags.where(F.col("tag").isNotNull())
+    if order_by is None:
+        return present.groupBy("question_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+    pairs = F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("k"), F.col("tag").alias("t"))))
+    return present.groupBy("question_id").agg(F.transform(pairs, lambda x: x["t"]).alias("tags"))
 
 
 def questions_with_tags(questions: DataFrame, lists: DataFrame) -> DataFrame:

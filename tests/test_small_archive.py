@@ -121,3 +121,23 @@ def test_strict_loading_fails_on_unreadable_values(spark):
     assert prepare.load_questions(raw).where(F.col("year").isNull()).count() == 1
     with pytest.raises(Exception, match="unreadable creation_date"):
         prepare.load_questions(raw, strict=True).collect()
+
+
+def test_generic_building_blocks(spark, small):
+    from tagscope.operators import basics
+
+    questions, t = small
+    counts = {r.year: r["count"] for r in basics.counts_by(questions, "year").collect()}
+    assert counts == {2008: 2, 2009: 3, 2010: 2}
+    owners = basics.distinct_counts(questions, ["owner_user_id", "year"]).collect()[0]
+    assert (owners.distinct_owner_user_id, owners.distinct_year) == (4, 3)
+    stats = basics.describe_numeric(questions, "score").collect()[0]
+    assert (stats.score_count, stats.score_min, stats.score_max) == (7, -3.0, 50.0)
+    assert sorted(r.id for r in basics.top_per_group(questions, "year", "score").collect()) == [10, 30, 50, 60]
+    ordered_lists = tags.tag_lists(t.withColumn("pos", F.length("tag")), order_by="pos")
+    assert {r.question_id: r.tags for r in ordered_lists.collect()}[10] == ["list", "python"]
+    raw = spark.createDataFrame([("2014-01-01T02:10:00+05:00", "12"), ("junk", "n/a")], "c string, s string")
+    parts = basics.with_double(basics.with_calendar_parts(raw, "c"), "s").collect()
+    assert [(r.year, r.month, r.hour, r.s) for r in parts] == [(2014, 1, 2, 12.0), (None, None, None, None)]
+    with pytest.raises(Exception):
+        basics.with_double(raw, "s", strict=True).collect()
