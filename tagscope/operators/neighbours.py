@@ -3,7 +3,8 @@
 Exact (``cosine_top_k``)
     Queries and candidates are hashed into blocks of about ``block_rows``
     vectors each. Every (query block, candidate block) pair becomes one row,
-    and a vectorised task multiplies the two normalised blocks and keeps, per
+    keyed by the pair so that pairs spread evenly over the tasks, and a
+    vectorised task multiplies the two normalised blocks and keeps, per
     query, only the vectors at or above its (k+1)-th best similarity. The
     final per-query ranking is a ``row_number() <= k`` window, which Spark
     pre-limits before the shuffle. No pair of vectors is ever a row of its
@@ -112,9 +113,15 @@ def cosine_top_k(
     qid_type = dict(queries.dtypes)[query_id]
     cid_type = dict(candidates.dtypes)[candidate_id]
 
-    qb = _blocks(queries, query_id, vector, q_blocks, "q")
-    cb = _blocks(candidates, candidate_id, vector, c_blocks, "c")
-    pairs = qb.select("*", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).alias("c_block")).join(cb, "c_block")
+    # Each block is copied once per block of the other side and the copies meet
+    # on the (query block, candidate block) key, so the pairs spread over the
+    # shuffle partitions and adaptive execution keeps each partition's bytes
+    # near its advisory size.
+    qb = _blocks(queries, query_id, vector, q_blocks, "q").select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).alias("c_block"))
+    cb = _blocks(candidates, candidate_id, vector, c_blocks, "c").select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("q_block"))
+    pairs = qb.join(cb, ["q_block", "c_block"])
 
     def score(batches):
         for pdf in batches:
