@@ -48,10 +48,12 @@ def duplicate_question_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profile -------------------------------------------------------------------
 
 def question_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, distinct ids and owners, and score statistics of the typed questions, in one row."""
     return profile.question_profile(Archive(spark, data_dir).questions)
 
 
 def distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The creation years present in the archive (NULL when some dates are unreadable)."""
     return profile.distinct_years(Archive(spark, data_dir).questions)
 
 
@@ -61,22 +63,27 @@ def questions_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def questions_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per (year, month) as written in the creation date."""
     return profile.questions_per_month(Archive(spark, data_dir).questions)
 
 
 def questions_per_year_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per (year, hour of day) for every year, in one pass."""
     return profile.questions_per_year_hour(Archive(spark, data_dir).questions)
 
 
 def hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per hour of day within each of the years 2013 to 2016."""
     return profile.hour_histogram(Archive(spark, data_dir).questions, RECENT_YEARS)
 
 
 def questions_in_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed questions of the years 2013 to 2016."""
     return profile.questions_in_years(Archive(spark, data_dir).questions_with(*prepare.TYPED_COLUMNS), RECENT_YEARS)
 
 
 def score_summary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score count, mean, sample deviation, minimum and maximum per creation year."""
     return profile.score_summary_by_year(Archive(spark, data_dir).questions)
 
 
@@ -86,30 +93,36 @@ def closed_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_max_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest score reached in each creation year."""
     return profile.yearly_max_score(Archive(spark, data_dir).questions)
 
 
 def owner_question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 owners asking most, with their first and last active years."""
     return profile.owner_question_counts(Archive(spark, data_dir).questions, 20)
 
 
 # Ranking -------------------------------------------------------------------
 
 def top_scored_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest-scored questions of the whole archive, ties by smaller id."""
     return ranking.top_scored_questions(Archive(spark, data_dir).questions_with("score", "title", "year"), 20)
 
 
 def best_questions_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's highest-scored questions, ties kept."""
     return ranking.best_questions_per_year(Archive(spark, data_dir).questions_with("score", "title", "year"))
 
 
 def yearly_max_score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions whose score equals the maximum of any year (the uncorrelated IN reading)."""
     return ranking.yearly_max_score_matches(Archive(spark, data_dir).questions_with("score", "title", "year"))
 
 
 # Title words ---------------------------------------------------------------
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's lower-cased white-space tokens before stop-word removal."""
     return words.title_tokens(Archive(spark, data_dir).questions_with("title"))
 
 
@@ -119,34 +132,42 @@ def tokenize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per title token occurrence with its 1-based position."""
     return words.word_occurrences(Archive(spark, data_dir).tokens)
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent title words over the whole archive."""
     return words.word_frequency(Archive(spark, data_dir).words("id"), 20)
 
 
 def word_frequency_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent title words of each year."""
     return words.word_frequency_per_year(Archive(spark, data_dir).words(), 20)
 
 
 def yearly_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title tokens per year from 2008 to 2016, the denominator of keyword trends."""
     return words.yearly_token_totals(Archive(spark, data_dir).words(), trends.TREND_YEARS)
 
 
 def vocabulary_size_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct title words and token occurrences per year."""
     return words.vocabulary_size_per_year(Archive(spark, data_dir).words())
 
 
 def new_words_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title words first seen in each year, a measure of new topics."""
     return words.new_words_per_year(Archive(spark, data_dir).words())
 
 
 def title_length_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many content words titles carry, per year."""
     return words.title_length_by_year(Archive(spark, data_dir).tokens)
 
 
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title words seen at least 5 times: the title-embedding vocabulary."""
     return words.title_vocabulary(Archive(spark, data_dir).words("id"), 5)
 
 
@@ -158,18 +179,22 @@ def _trends(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
 
 
 def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences and ranks of the language keywords in titles, per year, zeros included."""
     return _trends(spark, data_dir, "languages")
 
 
 def editor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences and ranks of the editor and IDE keywords in titles, per year, zeros included."""
     return _trends(spark, data_dir, "editors")
 
 
 def term_count_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of the token sql in the titles of 2008."""
     return trends.term_count_in_year(Archive(spark, data_dir).words(), 2008, "sql")
 
 
 def monthly_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language keyword occurrences per (year, month) that has questions, zeros included."""
     archive = Archive(spark, data_dir)
     months = archive.questions.where("year IS NOT NULL AND month IS NOT NULL").select("year", "month").distinct()
     terms = trends.collect_terms(archive.terms, "languages")
@@ -177,11 +202,13 @@ def monthly_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rising_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of each language keyword's count, 2009 to 2016."""
     archive = Archive(spark, data_dir)
     return trends.rising_terms(archive.words(), trends.collect_terms(archive.terms, "languages"), range(2009, 2017))
 
 
 def term_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language keyword's yearly count as a share of that year's title tokens."""
     archive = Archive(spark, data_dir)
     return trends.term_share_by_year(archive.words(), trends.collect_terms(archive.terms, "languages"))
 
@@ -193,14 +220,17 @@ def _with_tags(archive: Archive) -> DataFrame:
 
 
 def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most used tags."""
     return tags.tag_popularity(Archive(spark, data_dir).tags, 20)
 
 
 def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags used at least 5 times: the tag-embedding vocabulary."""
     return tags.tag_vocabulary(Archive(spark, data_dir).tags, 5)
 
 
 def tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's non-null tags, sorted, repeats kept: the tag-embedding sentences."""
     return tags.tag_lists(Archive(spark, data_dir).tags)
 
 
@@ -210,16 +240,19 @@ def questions_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def untagged_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed questions without any non-null tag."""
     archive = Archive(spark, data_dir)
     return tags.untagged_questions(archive.questions, archive.tags)
 
 
 def orphan_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag rows pointing at question ids that have no question record."""
     archive = Archive(spark, data_dir)
     return tags.orphan_tag_rows(archive.raw_questions, archive.tags)
 
 
 def tag_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions shared by each pair of different tags."""
     return tags.tag_pair_counts(Archive(spark, data_dir).tags)
 
 
@@ -229,31 +262,38 @@ def tag_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_trends_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions carrying each tag, per year."""
     return tags.tag_trends_by_year(_with_tags(Archive(spark, data_dir)))
 
 
 def top_tags_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 most carried tags of each year."""
     return tags.top_tags_per_year(tags.tag_trends_by_year(_with_tags(Archive(spark, data_dir))), 10)
 
 
 def tags_per_question_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many typed questions carry each number of distinct tags."""
     return tags.tags_per_question_histogram(_with_tags(Archive(spark, data_dir)))
 
 
 def tag_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question counts and scores per tag."""
     return tags.tag_score_summary(_with_tags(Archive(spark, data_dir)))
 
 
 def top_questions_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tag's highest-scored questions, ties kept."""
     return tags.top_questions_per_tag(_with_tags(Archive(spark, data_dir)))
 
 
 def tag_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per year tagged with each language keyword, zeros included."""
     archive = Archive(spark, data_dir)
     return tags.tag_term_trends(_with_tags(archive), trends.collect_terms(archive.terms, "languages"))
 
 
 def title_words_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 most frequent title words among each tag's questions."""
     archive = Archive(spark, data_dir)
     return tags.title_words_by_tag(archive.words("id"), _with_tags(archive), 5)
 
@@ -310,18 +350,22 @@ def approx_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame
 # Approximate summaries -------------------------------------------------------
 
 def approx_distinct_owners_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct askers per year (HyperLogLog++)."""
     return sketches.approx_distinct_owners_per_year(Archive(spark, data_dir).questions)
 
 
 def approx_distinct_words_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct title words per year (HyperLogLog++)."""
     return sketches.approx_distinct_words_per_year(Archive(spark, data_dir).words())
 
 
 def approx_score_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th score percentiles per year."""
     return sketches.approx_score_quantiles_by_year(Archive(spark, data_dir).questions)
 
 
 def approx_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated 20 most frequent title words from a frequent-items sketch."""
     return sketches.approx_word_frequency(Archive(spark, data_dir).words("id"), 20)
 
 

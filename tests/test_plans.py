@@ -44,3 +44,25 @@ def test_title_deduplication_is_hash_based(spark, small_dir):
 def test_trends_scan_the_questions_once(spark, small_dir):
     plan = _plan(jobs.language_trends(spark, small_dir))
     assert plan.count("questions.parquet") == 1
+
+
+def _jobs_run(spark, action) -> int:
+    sc = spark.sparkContext
+    group = f"count-{id(action)}"
+    sc.setJobGroup(group, "counting jobs")
+    try:
+        action()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_trend_job_count_does_not_grow_with_the_terms(spark, small_dir):
+    from tagscope.operators import trends, words
+    from tagscope.plans.archive import Archive
+
+    occurrences = words.title_words(Archive(spark, small_dir).questions_with("year", "title"))
+    few = [("python", 1), ("java", 2)]
+    many = [(f"term{i}", i) for i in range(1, 200)] + [("python", 200)]
+    run = lambda terms: trends.term_trends(occurrences, terms).write.format("noop").mode("overwrite").save()
+    assert _jobs_run(spark, lambda: run(few)) == _jobs_run(spark, lambda: run(many))
