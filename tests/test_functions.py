@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
 
 from tagscope.functions import STOP_WORDS, creation_parts, parse_number, remove_stop_words, tokenize
@@ -71,3 +73,15 @@ def test_parse_number(spark):
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.v for r in df.select("s", parse_number("s").alias("v")).collect()}
     assert got == cases
+
+
+ALPHABET = "ab C#+.-?\"' \t\n\x0b\f\r\xa0İΣς🙂"
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=40))
+def test_tokenizer_matches_spark_ml_on_random_text(spark, titles):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "i int, title string")
+    ours = {r.i: r.words for r in df.select("i", tokenize("title").alias("words")).collect()}
+    ml = Tokenizer(inputCol="title", outputCol="words").transform(df).collect()
+    assert all(ours[r.i] == r.words for r in ml)

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagscope.operators import embeddings, neighbours
 from tagscope.plans import jobs
@@ -113,3 +114,20 @@ def test_hash_table_plan_prefers_exact_search_for_weak_neighbours():
     assert neighbours.plan_hash_tables(np.full(100, 0.1), 10_000) == (0, 1)
     bits, tables = neighbours.plan_hash_tables(np.full(100, 0.95), 1_000_000)
     assert bits > 0 and tables >= 1
+
+
+def test_probe_neighbours_match_spark_synonyms(spark):
+    from pyspark.ml.feature import Word2Vec
+    from pyspark.ml.functions import vector_to_array
+
+    _, sentences = _planted(spark)
+    corpus = sentences.orderBy("id").select(F.col("tokens").alias("sentence")).coalesce(1)
+    model = Word2Vec(vectorSize=100, windowSize=5, minCount=5, stepSize=0.025, maxIter=1, seed=42,
+                     numPartitions=1, inputCol="sentence", outputCol="v").fit(corpus)
+    vectors = model.getVectors().select("word", vector_to_array("vector", "float64").alias("vector"))
+    ours = embeddings.probe_neighbours(vectors, ["a0", "c5"], 10, key="word").orderBy("probe", "rank").collect()
+    for probe in ("a0", "c5"):
+        got = [(r.word, r.similarity) for r in ours if r.probe == probe]
+        expected = list(model.findSynonymsArray(probe, 10))
+        assert [w for w, _ in got] == [w for w, _ in expected]
+        assert all(abs(s - e) < 1e-6 for (_, s), (_, e) in zip(got, expected))
