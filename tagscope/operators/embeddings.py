@@ -1,7 +1,7 @@
 """Word and tag embeddings (skip-gram Word2Vec) and related-term lookups.
 
 Training uses Spark ML's ``Word2Vec`` (skip-gram with hierarchical softmax)
-with the study's settings: 100 dimensions, window 5, minimum count 5, step
+with these settings: 100 dimensions, window 5, minimum count 5, step
 0.025, one iteration and a caller-fixed seed. Each title's token list, or
 each question's tag list, is one sentence.
 

@@ -434,5 +434,5 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sql_on_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly-best statement, as written, over the typed questions view."""
+    """The uncorrelated yearly-best statement in SQL over the typed questions view."""
     return sql.run_sql_on_questions(spark, data_dir)

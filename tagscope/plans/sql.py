@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagscope.plans.archive import Archive
 
-# The study's yearly-best statement as originally written: the subquery is not
-# correlated on year, so a question matching any year's maximum is returned.
+# A yearly-best statement whose subquery is not correlated on year, so a
+# question matching any year's maximum is returned whatever its own year.
 YEARLY_BEST_AS_WRITTEN = """
 SELECT score, year, title FROM questions
 WHERE score IN (SELECT max(score) FROM questions GROUP BY year)
