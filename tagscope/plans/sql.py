@@ -13,7 +13,7 @@ from tagscope.plans.archive import Archive
 
 # A yearly-best statement whose subquery is not correlated on year, so a
 # question matching any year's maximum is returned whatever its own year.
-YEARLY_BEST_AS_WRITTEN = """
+UNCORRELATED_YEARLY_BEST = """
 SELECT score, year, title FROM questions
 WHERE score IN (SELECT max(score) FROM questions GROUP BY year)
 ORDER BY year
@@ -27,7 +27,7 @@ def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(query)
 
 
-def run_sql_on_questions(spark: SparkSession, data_dir: str, query: str = YEARLY_BEST_AS_WRITTEN) -> DataFrame:
+def run_sql_on_questions(spark: SparkSession, data_dir: str, query: str = UNCORRELATED_YEARLY_BEST) -> DataFrame:
     """Answer ``query`` over the typed ``questions`` and raw ``question_tags`` views of an archive."""
     archive = Archive(spark, data_dir)
     return run_sql(spark, query, questions=archive.questions, question_tags=archive.tags)

@@ -35,15 +35,17 @@ def full_analysis_run(
     archive = Archive(spark, data_dir)
     manifest: list[tuple[str, str, int]] = []
 
-    def save(name: str, df: DataFrame) -> DataFrame:
+    def save(name: str, df: DataFrame, by_year: bool = False) -> DataFrame:
         path = f"{out_dir}/{name}"
-        written = write_table(df, path)
+        written = write_table(df, path, partition_by=["year"] if by_year else None)
         manifest.append((name, path, written.count()))
         return written
 
-    questions = save("questions", archive.questions_with(*TYPED_COLUMNS))
+    # Questions and tokens are stored by year, so the per-year steps below read
+    # only the year folders they ask for.
+    questions = save("questions", archive.questions_with(*TYPED_COLUMNS), by_year=True)
     question_tags = save("question_tags", archive.tags)
-    tokens = save("title_tokens", words.tokenize_titles(questions))
+    tokens = save("title_tokens", words.tokenize_titles(questions), by_year=True)
     terms = archive.terms
     occurrences = tokens.select("id", "year", F.explode("tokens").alias("word"))
 
