@@ -149,15 +149,18 @@ def valid_vectors(df: DataFrame, vector: str, dim: int) -> DataFrame:
     return df.where(v.isNotNull() & (F.size(v) == dim) & finite & nonzero)
 
 
-def plan_hash_tables(similarities: np.ndarray, n: int, target_recall: float = 0.95, max_tables: int = 64) -> tuple[int, int]:
+def plan_hash_tables(
+    similarities: np.ndarray, n: int, target_recall: float = 0.95, max_tables: int = 64, group_cost: float = 1e5,
+) -> tuple[int, int]:
     """Choose (bits, tables) for SimHash from sample neighbour similarities.
 
     Two vectors at angle t share a one-bit bucket with probability
     p = 1 - t / pi, a b-bit bucket with p**b and at least one of L buckets
-    with 1 - (1 - p**b)**L. The cheapest (b, L), by expected pair comparisons
-    L * n * n / 2**b, whose mean recall over the sampled true neighbours
-    reaches ``target_recall`` is returned; (0, 1) means one bucket, which is
-    the exact search.
+    with 1 - (1 - p**b)**L. The cheapest (b, L) whose mean recall over the
+    sampled true neighbours reaches ``target_recall`` is returned, costed as
+    the expected pair comparisons L * n * n / 2**b plus ``group_cost``
+    comparisons' worth of fixed work for each of the L * 2**b bucket
+    searches; (0, 1) means one bucket, which is the exact search.
     """
     sims = np.clip(np.asarray(similarities, dtype=np.float64), -1.0, 1.0)
     if sims.size == 0 or n < 2:
@@ -167,7 +170,7 @@ def plan_hash_tables(similarities: np.ndarray, n: int, target_recall: float = 0.
     for bits in range(1, 21):
         share = p ** bits
         for tables in range(1, max_tables + 1):
-            cost = tables * float(n) * n / (2 ** bits)
+            cost = tables * float(n) * n / (2 ** bits) + group_cost * tables * (2 ** bits)
             if cost >= best[2]:
                 break
             if np.mean(1.0 - (1.0 - share) ** tables) >= target_recall:
@@ -185,7 +188,7 @@ def lsh_cosine_top_k(
     sample_rows: int = 256,
     max_bucket: int = 4096,
     seed: int = 7,
-    exact_below: int = 20_000,
+    exact_below: int = 4096,
 ) -> DataFrame:
     """Approximate top-``k`` neighbours of every vector among the others: qid, rank, cid, similarity.
 
@@ -193,8 +196,8 @@ def lsh_cosine_top_k(
     The number of hash bits and tables is tuned on the exact neighbours of a
     random sample of about ``sample_rows`` vectors, so that the expected share
     of true neighbour pairs found is ``target_recall``. Below ``exact_below``
-    vectors the blocked exact search costs less than sampling and hashing, so
-    it is used instead (with full recall).
+    vectors even the sampling step costs more than the blocked exact search,
+    which is then used directly (with full recall).
     """
     spark = vectors.sparkSession
     first = vectors.select(F.size(vector).alias("d")).limit(1).collect()
