@@ -5,11 +5,13 @@ An archive folder holds ``questions.parquet``, ``question_tags.parquet``,
 :class:`Archive` reads them by name and applies the standard preparation, so
 every job starts from the same typed tables.
 
-Input that arrives as a handful of large, unsplittable files (one Parquet
-row group, say) yields fewer scan tasks than the cluster has cores; such a
-scan is spread by hashing the table's key, which is the partitioning the
-de-duplication and per-question grouping need next, so the spread costs no
-extra shuffle. Inputs that already split into enough tasks are left alone.
+Question records are hash-partitioned on the question id as they are read:
+every question job de-duplicates on id, and the per-question steps after it
+(tokens per question, joins with the tag lists) reuse the same partitioning,
+so that one shuffle serves them all. Tag rows are spread the same way on the
+question id only when they arrive as fewer scan tasks than the cluster has
+cores (one large unsplittable file, say); otherwise they are left as read,
+because tag counts group by tag, not by question.
 """
 
 from __future__ import annotations
@@ -44,7 +46,14 @@ class Archive:
 
     @cached_property
     def raw_questions(self) -> DataFrame:
-        return spread_by_key(read_questions(self.spark, self.path("questions")), "id")
+        # Every question job de-duplicates on id, so the raw records are
+        # hash-partitioned on id once; the de-duplication, per-question word
+        # counts and joins on the question id then all reuse that partitioning.
+        raw = read_questions(self.spark, self.path("questions"))
+        parallelism = self.spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() < parallelism:
+            return raw.repartition(parallelism, "id")
+        return raw.repartition("id")
 
     @cached_property
     def questions(self) -> DataFrame:
