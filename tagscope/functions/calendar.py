@@ -44,9 +44,19 @@ def creation_parts(text: Column | str) -> Column:
     minute = F.when(has_time, F.substring(t, 15, 2).cast("int")).otherwise(F.lit(0))
     second = F.when(has_time, F.substring(t, 18, 2).cast("int")).otherwise(F.lit(0))
     # Only evaluated on the accepted layout, so every cast above sees digits.
-    # try_make_timestamp_ntz rejects impossible dates and times without raising;
-    # it would roll second 60 into the next minute, so that is excluded first.
-    real = (second < 60) & F.try_make_timestamp_ntz(year, month, day, hour, minute, second).isNotNull()
+    # A real instant has a month 1-12, a day within that month of that year
+    # (Gregorian leap years), an hour 0-23 and minutes and seconds 0-59; plain
+    # integer tests, cheaper than building a timestamp for every row.
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    real = (
+        month.between(1, 12) & (day >= 1) & (day <= month_days)
+        & (hour <= 23) & (minute <= 59) & (second <= 59)
+    )
     valid = F.coalesce(F.when(shaped, real), F.lit(False))
     return F.struct(
         valid.alias("valid"),
