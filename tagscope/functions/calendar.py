@@ -26,7 +26,7 @@ CREATION_LAYOUT = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2}))?$"
 
 
 def creation_parts(text: Column | str) -> Column:
-    """Return ``struct(valid, year, month, hour)`` for a creation-instant string.
+    """Return ``struct(valid, year, month, hour, day)`` for a creation-instant string.
 
     ``valid`` is false for NULL text, for other layouts (``NA``, empty,
     ``yesterday``, ``2015/06/01 10:00``) and for impossible instants (month 13,
@@ -63,4 +63,5 @@ def creation_parts(text: Column | str) -> Column:
         F.when(valid, year).alias("year"),
         F.when(valid, month).alias("month"),
         F.when(valid, hour).alias("hour"),
+        F.when(valid, day).alias("day"),
     )

@@ -131,6 +131,21 @@ def closed_share_by_year(raw: DataFrame) -> DataFrame:
     )
 
 
+def questions_per_weekday_hour(raw: DataFrame) -> DataFrame:
+    """Questions per (year, ISO weekday, hour), weekday from the written date: year, weekday, hour, questions.
+
+    Weekday 1 is Monday and 7 Sunday. Like the hour, it is the day as written,
+    never shifted by an offset. Each id counts once (repeats are identical).
+    """
+    parts = raw.select("id", creation_parts("creation_date").alias("p")).distinct()
+    dated = parts.where(F.col("p.valid")).select(
+        F.col("p.year").alias("year"),
+        (F.weekday(F.make_date("p.year", "p.month", "p.day")) + 1).cast("int").alias("weekday"),
+        F.col("p.hour").alias("hour"),
+    )
+    return counts_by(dated, "year", "weekday", "hour", name="questions")
+
+
 def yearly_max_score(questions: DataFrame) -> DataFrame:
     """The highest score of each year value, the NULL year included: year, max_score."""
     return group_maxima(questions, "year", "score")
@@ -209,6 +224,13 @@ SELECT year, count(*) AS questions, count(*) FILTER (WHERE is_closed) AS closed,
 FROM flags WHERE year IS NOT NULL GROUP BY year
 """
 
+QUESTIONS_PER_WEEKDAY_HOUR_SQL = TYPED_QUESTIONS_SQL + """
+SELECT year, CAST(isodow(make_date(year, month, CAST(substr(t, 9, 2) AS INTEGER))) AS INTEGER) AS weekday,
+    hour, count(*) AS questions
+FROM typed_questions t1 JOIN (SELECT DISTINCT id, t FROM checked) c USING (id)
+WHERE year IS NOT NULL GROUP BY ALL
+"""
+
 YEARLY_MAX_SCORE_SQL = TYPED_QUESTIONS_SQL + """
 SELECT year, max(score) AS max_score FROM typed_questions GROUP BY year
 """

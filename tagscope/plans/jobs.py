@@ -87,6 +87,11 @@ def score_summary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.score_summary_by_year(Archive(spark, data_dir).questions)
 
 
+def questions_per_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per (year, weekday, hour of day), to show the weekly rhythm next to the daily one."""
+    return profile.questions_per_weekday_hour(Archive(spark, data_dir).raw_questions)
+
+
 def closed_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each year's questions that were closed, from the raw closed dates."""
     return profile.closed_share_by_year(Archive(spark, data_dir).raw_questions)

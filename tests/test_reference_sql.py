@@ -62,6 +62,7 @@ CASES = [
     (jobs.title_words_by_tag, tags.TITLE_WORDS_BY_TAG_SQL),
     (jobs.tag_pair_lift, tags.TAG_PAIR_LIFT_SQL),
     (jobs.closed_share_by_year, profile.CLOSED_SHARE_BY_YEAR_SQL),
+    (jobs.questions_per_weekday_hour, profile.QUESTIONS_PER_WEEKDAY_HOUR_SQL),
 ]
 
 
