@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagscope.operators.prepare import TYPED_QUESTIONS_SQL
-from tagscope.operators.trends import TREND_YEARS, _term_grid, _years, rank_terms
+from tagscope.operators.trends import TREND_YEARS, complete_term_counts, rank_terms
 from tagscope.operators.words import TITLE_TOKENS_SQL, top_k, top_k_per_group
 
 
@@ -157,8 +157,6 @@ def tag_score_summary(with_tags: DataFrame) -> DataFrame:
 
 def top_questions_per_tag(with_tags: DataFrame) -> DataFrame:
     """Every scored question whose score is its tag's highest, ties kept: tag, id, score, year."""
-    from pyspark.sql import Window
-
     scored = _question_tags(with_tags.where(F.col("score").isNotNull()))
     window = Window.partitionBy("tag").orderBy(F.desc("score"))
     return (
@@ -176,12 +174,9 @@ def tag_term_trends(with_tags: DataFrame, terms: list[tuple[str, int]], years: I
         _question_tags(with_tags.where(F.col("year").isin(years)))
         .where(F.col("tag").isin(names))
         .groupBy("year", F.col("tag").alias("term"))
-        .agg(_count("questions"))
-    )
-    grid = _term_grid(_years(with_tags.sparkSession, years), terms)
-    counts = grid.join(hits, ["year", "term"], "left").select(
-        "year", "term", "position", F.coalesce("questions", F.lit(0)).cast("bigint").alias("questions")
+        .agg(_count("occurrences"))
     )
+    counts = complete_term_counts(hits, terms, years).withColumnRenamed("occurrences", "questions")
     return rank_terms(counts, value="questions").select("year", "term", "questions", "rank")
 
 
