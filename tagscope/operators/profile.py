@@ -146,6 +146,25 @@ def questions_per_weekday_hour(raw: DataFrame) -> DataFrame:
     return counts_by(dated, "year", "weekday", "hour", name="questions")
 
 
+def owner_retention_by_cohort(questions: DataFrame) -> DataFrame:
+    """Owners grouped by the year of their first question, and how many ask in each year since.
+
+    Columns: cohort (first year), year, owners (distinct owners of the cohort
+    asking that year), cohort_size. The year equal to the cohort is the whole
+    cohort. Owner-years are de-duplicated before the join on owner, so even
+    the most active owner contributes one row per year.
+    """
+    active = (
+        questions.where(F.col("owner_user_id").isNotNull() & F.col("year").isNotNull())
+        .select("owner_user_id", "year")
+        .distinct()
+    )
+    cohorts = active.groupBy("owner_user_id").agg(F.min("year").alias("cohort"))
+    per_year = active.join(cohorts, "owner_user_id").groupBy("cohort", "year").agg(_count("owners"))
+    sizes = cohorts.groupBy("cohort").agg(_count("cohort_size"))
+    return per_year.join(sizes, "cohort").select("cohort", "year", "owners", "cohort_size")
+
+
 def yearly_max_score(questions: DataFrame) -> DataFrame:
     """The highest score of each year value, the NULL year included: year, max_score."""
     return group_maxima(questions, "year", "score")
@@ -231,6 +250,15 @@ FROM typed_questions t1 JOIN (SELECT DISTINCT id, t FROM checked) c USING (id)
 WHERE year IS NOT NULL GROUP BY ALL
 """
 
+OWNER_RETENTION_BY_COHORT_SQL = TYPED_QUESTIONS_SQL + """
+, active AS (SELECT DISTINCT owner_user_id, year FROM typed_questions WHERE owner_user_id IS NOT NULL AND year IS NOT NULL),
+cohorts AS (SELECT owner_user_id, min(year) AS cohort FROM active GROUP BY owner_user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT c.cohort, a.year, count(*) AS owners, s.cohort_size
+FROM active a JOIN cohorts c USING (owner_user_id) JOIN sizes s ON s.cohort = c.cohort
+GROUP BY c.cohort, a.year, s.cohort_size
+"""
+
 YEARLY_MAX_SCORE_SQL = TYPED_QUESTIONS_SQL + """
 SELECT year, max(score) AS max_score FROM typed_questions GROUP BY year
 """

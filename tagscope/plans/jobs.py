@@ -92,6 +92,11 @@ def questions_per_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.questions_per_weekday_hour(Archive(spark, data_dir).raw_questions)
 
 
+def owner_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many owners of each first-question year ask again in each later year."""
+    return profile.owner_retention_by_cohort(Archive(spark, data_dir).questions)
+
+
 def closed_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each year's questions that were closed, from the raw closed dates."""
     return profile.closed_share_by_year(Archive(spark, data_dir).raw_questions)

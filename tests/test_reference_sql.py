@@ -63,6 +63,7 @@ CASES = [
     (jobs.tag_pair_lift, tags.TAG_PAIR_LIFT_SQL),
     (jobs.closed_share_by_year, profile.CLOSED_SHARE_BY_YEAR_SQL),
     (jobs.questions_per_weekday_hour, profile.QUESTIONS_PER_WEEKDAY_HOUR_SQL),
+    (jobs.owner_retention_by_cohort, profile.OWNER_RETENTION_BY_COHORT_SQL),
 ]
 
 
