@@ -122,12 +122,16 @@ def vocabulary_size_per_year(words: DataFrame) -> DataFrame:
 
 def new_words_per_year(words: DataFrame) -> DataFrame:
     """Words whose first year is each year, 0 included: year, new_words."""
-    dated = words.where(F.col("year").isNotNull())
-    first_years = dated.groupBy("word").agg(F.min("year").alias("year"))
-    new = first_years.groupBy("year").agg(F.count(F.lit(1)).alias("new_words"))
-    present = dated.select("year").distinct()
-    return present.join(new, "year", "left").select(
-        "year", F.coalesce("new_words", F.lit(0)).cast("bigint").alias("new_words")
+    # One pass: distinct (year, word) pairs, each word's first year from a
+    # window over its own pairs (at most one row per year, so even the most
+    # common word is a small group), then a count per year in which every
+    # year with a token appears, new words or not.
+    pairs = words.where(F.col("year").isNotNull()).select("year", "word").distinct()
+    first = F.min("year").over(Window.partitionBy("word"))
+    return (
+        pairs.withColumn("first_year", first)
+        .groupBy("year")
+        .agg(F.count(F.when(F.col("year") == F.col("first_year"), F.lit(1))).alias("new_words"))
     )
 
 
