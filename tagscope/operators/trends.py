@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagscope.operators.words import TITLE_TOKENS_SQL, yearly_token_totals
+from tagscope.operators.words import TITLE_TOKENS_SQL
 
 TREND_YEARS = tuple(range(2008, 2017))
 MAX_TERMS = 100_000
@@ -132,9 +132,27 @@ def rising_terms(words: DataFrame, terms: list[tuple[str, int]], years: Iterable
 def term_share_by_year(words: DataFrame, terms: list[tuple[str, int]], years: Iterable[int] = TREND_YEARS) -> DataFrame:
     """Each term's yearly count as a share of the year's tokens: year, term, occurrences, tokens, share."""
     years = [int(y) for y in years]
-    counts = term_counts(words, terms, years)
-    totals = yearly_token_totals(words, years)
-    joined = counts.join(totals, "year", "left")
+    names = [t for t, _ in terms]
+    # One pass over the words: every token lands in its term's row or in the
+    # year's NULL-term row; each year then becomes one row with its token total
+    # and a term -> count map, joined once onto the (year, term) grid.
+    per_year = (
+        words.where(F.col("year").isin(years))
+        .groupBy("year", F.when(F.col("word").isin(names), F.col("word")).alias("term"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("year")
+        .agg(
+            F.sum("n").alias("tokens"),
+            F.map_from_entries(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "n")))).alias("hits"),
+        )
+    )
+    grid = _term_grid(_years(words.sparkSession, years), terms)
+    joined = grid.join(per_year, "year", "left").select(
+        "year",
+        "term",
+        F.coalesce(F.try_element_at("hits", F.col("term")), F.lit(0)).cast("bigint").alias("occurrences"),
+        F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
+    )
     return joined.select(
         "year",
         "term",
