@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagscope.functions.text import is_stop_word, tokenize
 from tagscope.operators.words import TITLE_TOKENS_SQL
 
 TREND_YEARS = tuple(range(2008, 2017))
@@ -96,21 +97,36 @@ def term_count_in_year(words: DataFrame, year: int, term: str) -> DataFrame:
     )
 
 
-def monthly_term_counts(words: DataFrame, periods: DataFrame, terms: list[tuple[str, int]]) -> DataFrame:
-    """Occurrences per (year, month) of ``periods`` and term, zeros included: year, month, term, occurrences.
+def monthly_term_counts(questions: DataFrame, terms: list[tuple[str, int]]) -> DataFrame:
+    """Occurrences per (year, month) that has a question, for every term, zeros included.
 
-    ``words`` carries year, month and word; ``periods`` the (year, month)
-    pairs to report, typically every month that has a question.
+    ``questions`` carries year, month and title, one row per question.
+    Columns: year, month, term, occurrences. One pass: each title's tokens
+    are exploded together with one NULL marker, so every question's month is
+    present in the single (year, month, term) aggregate even when its title
+    has no tokens; each month then becomes one row with a term -> count map
+    from which the term grid is generated, with no join.
     """
     names = [t for t, _ in terms]
-    hits = (
-        words.where(F.col("word").isin(names) & F.col("year").isNotNull() & F.col("month").isNotNull())
-        .groupBy("year", "month", F.col("word").alias("term"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+    tokens = F.coalesce(tokenize("title"), F.array().cast("array<string>"))
+    marked = F.concat(tokens, F.array(F.lit(None).cast("string")))
+    exploded = (
+        questions.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+        .select("year", "month", F.explode(marked).alias("word"))
     )
-    grid = _term_grid(periods.select("year", "month"), terms)
-    return grid.join(hits, ["year", "month", "term"], "left").select(
-        "year", "month", "term", F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences")
+    per_month = (
+        exploded.where(F.col("word").isNull() | ~is_stop_word("word"))
+        .groupBy("year", "month", F.when(F.col("word").isin(names), F.col("word")).alias("term"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("year", "month")
+        .agg(F.map_from_entries(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "n")))).alias("hits"))
+    )
+    spread = per_month.select("year", "month", "hits", F.explode(_term_structs(terms)).alias("t"))
+    return spread.select(
+        "year",
+        "month",
+        F.col("t.term").alias("term"),
+        F.coalesce(F.try_element_at("hits", F.col("t.term")), F.lit(0)).cast("bigint").alias("occurrences"),
     )
 
 

@@ -206,9 +206,8 @@ def term_count_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language keyword occurrences per (year, month) that has questions, zeros included."""
     archive = Archive(spark, data_dir)
-    months = archive.questions.where("year IS NOT NULL AND month IS NOT NULL").select("year", "month").distinct()
     terms = trends.collect_terms(archive.terms, "languages")
-    return trends.monthly_term_counts(archive.words("id", "year", "month"), months, terms)
+    return trends.monthly_term_counts(archive.questions_with("year", "month", "title"), terms)
 
 
 def rising_languages(spark: SparkSession, data_dir: str) -> DataFrame:
