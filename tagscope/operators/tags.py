@@ -180,15 +180,18 @@ def tag_term_trends(with_tags: DataFrame, terms: list[tuple[str, int]], years: I
     return rank_terms(counts, value="questions").select("year", "term", "questions", "rank")
 
 
-def title_words_by_tag(words: DataFrame, with_tags: DataFrame, k: int = 5) -> DataFrame:
+def title_words_by_tag(words: DataFrame, tags: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent title words among each tag's questions: tag, rank, word, occurrences.
 
-    ``words`` has one row per token occurrence with the question ``id``. Word
-    counts per question are taken first, so the join with the (question, tag)
-    pairs moves one row per distinct word of a title, not per occurrence.
+    ``words`` has one row per title token occurrence of a typed question,
+    with its ``id``; ``tags`` the raw tag assignments. A tag repeated on a
+    question counts that question once, and tag rows of ids without a
+    question record find no words, so they drop out of the join. Word counts
+    per question are taken first, so the join moves one row per distinct word
+    of a title; both sides are already partitioned by question id.
     """
     per_question = words.groupBy("id", "word").agg(_count("n"))
-    pairs = with_tags.select("id", F.explode(F.array_distinct("tags")).alias("tag"))
+    pairs = tags.where(F.col("tag").isNotNull()).select(F.col("question_id").alias("id"), "tag").distinct()
     counts = (
         per_question.join(pairs, "id")
         .groupBy("tag", "word")

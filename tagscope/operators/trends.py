@@ -134,14 +134,13 @@ def rising_terms(words: DataFrame, terms: list[tuple[str, int]], years: Iterable
     """Year-over-year change of each term's count: year, term, occurrences, previous, change."""
     years = sorted(int(y) for y in years)
     span = list(range(years[0] - 1, years[-1] + 1))
+    # The zero-filled grid holds every consecutive year of the span, so the
+    # previous row of a term's window is exactly the year before.
     counts = term_counts(words, terms, span)
-    previous = counts.select(
-        (F.col("year") + 1).alias("year"), "term", F.col("occurrences").alias("previous")
-    )
-    joined = counts.where(F.col("year").isin(years)).join(previous, ["year", "term"], "left")
-    prev = F.coalesce("previous", F.lit(0)).cast("bigint")
-    return joined.select(
-        "year", "term", "occurrences", prev.alias("previous"), (F.col("occurrences") - prev).alias("change")
+    prev = F.coalesce(F.lag("occurrences").over(Window.partitionBy("term").orderBy("year")), F.lit(0)).cast("bigint")
+    with_prev = counts.withColumn("previous", prev)
+    return with_prev.where(F.col("year").isin(years)).select(
+        "year", "term", "occurrences", "previous", (F.col("occurrences") - F.col("previous")).alias("change")
     )
 
 

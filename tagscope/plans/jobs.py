@@ -304,7 +304,7 @@ def tag_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_words_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 most frequent title words among each tag's questions."""
     archive = Archive(spark, data_dir)
-    return tags.title_words_by_tag(archive.words("id"), _with_tags(archive), 5)
+    return tags.title_words_by_tag(archive.words("id"), archive.tags, 5)
 
 
 # Embeddings ------------------------------------------------------------------
