@@ -3,10 +3,13 @@
 The tokenizer lower-cases a title and splits it at every single white-space
 character (space, tab, line feed, vertical tab, form feed, carriage return).
 Punctuation stays inside tokens, so ``c#``, ``c++`` and ``python?`` are words
-of their own. This is the behaviour of ``pyspark.ml.feature.Tokenizer``
+of their own. The splitting is that of ``pyspark.ml.feature.Tokenizer``
 (Java's ``String.split("\\s")``): leading and repeated separators give empty
 tokens, trailing separators give none, ``''`` gives ``['']`` and a blank,
 non-empty title gives ``[]``. A NULL title gives NULL instead of failing.
+Lower-casing is Spark SQL's full Unicode lower-casing, including Unicode's
+final-sigma rule; Java's ``String.toLowerCase`` (used by the ML Tokenizer)
+tests final sigma differently in rare cases such as ``C-Σ``.
 
 Stop words are removed with an array filter that keeps order and repeats, as
 ``pyspark.ml.feature.StopWordsRemover`` does; ``array_except`` would also drop

@@ -75,7 +75,11 @@ def test_parse_number(spark):
     assert got == cases
 
 
-ALPHABET = "ab C#+.-?\"' \t\n\x0b\f\r\xa0İΣς🙂"
+# Capital sigma is left out here: Java's String.toLowerCase (used by the ML
+# Tokenizer) applies its own final-sigma test, which differs from Unicode's
+# Final_Sigma rule in cases like "C-Σ". Sigma is checked against the Unicode
+# rule in test_capital_sigma_follows_unicode_final_sigma.
+ALPHABET = "ab C#+.-?\"' \t\n\x0b\f\r\xa0İς🙂"
 
 
 @settings(max_examples=8, deadline=None)
@@ -85,3 +89,10 @@ def test_tokenizer_matches_spark_ml_on_random_text(spark, titles):
     ours = {r.i: r.words for r in df.select("i", tokenize("title").alias("words")).collect()}
     ml = Tokenizer(inputCol="title", outputCol="words").transform(df).collect()
     assert all(ours[r.i] == r.words for r in ml)
+
+
+def test_capital_sigma_follows_unicode_final_sigma(spark):
+    cases = {"ΑΣ Β": ["ας", "β"], "AΣ": ["aς"], "Σ": ["σ"], "C-Σ": ["c-σ"], "ΣΑ": ["σα"], "xΣ.": ["xς."]}
+    df = spark.createDataFrame([(t,) for t in cases], "title string")
+    got = {r.title: r.words for r in df.select("title", tokenize("title").alias("words")).collect()}
+    assert got == cases
