@@ -8,8 +8,10 @@ shift it (``02:10Z`` is hour 21 of the previous day in New York), so the
 fields are cut from the text and only validated as a real calendar instant.
 
 Everything here is a JVM-side column expression, so it stays inside
-whole-stage code generation. One regular-expression test per row checks the
-layout; the fields then sit at fixed offsets and are cut with ``substring``.
+whole-stage code generation. The layout is checked without a regular
+expression: every digit is mapped to ``0`` and the result must be one of the
+accepted masks. The fields then sit at fixed offsets and are cut with
+``substring``.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ _BLANKS = " \t\n\x0b\f\r"
 # The accepted layout once surrounding white space is trimmed: a date,
 # optionally followed by a time of day and then ``Z`` or a numeric offset.
 CREATION_LAYOUT = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2}))?$"
+# The same layouts with every digit written as 0.
+_LAYOUT_MASKS = ("0000-00-00", "0000-00-00T00:00:00Z", "0000-00-00T00:00:00+00:00", "0000-00-00T00:00:00-00:00")
 
 
 def creation_parts(text: Column | str) -> Column:
@@ -35,7 +39,7 @@ def creation_parts(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     t = F.btrim(text, F.lit(_BLANKS))
-    shaped = t.rlike(CREATION_LAYOUT)
+    shaped = F.translate(t, "123456789", "000000000").isin(*_LAYOUT_MASKS)
     year = F.substring(t, 1, 4).cast("int")
     month = F.substring(t, 6, 2).cast("int")
     day = F.substring(t, 9, 2).cast("int")
@@ -58,10 +62,13 @@ def creation_parts(text: Column | str) -> Column:
         & (hour <= 23) & (minute <= 59) & (second <= 59)
     )
     valid = F.coalesce(F.when(shaped, real), F.lit(False))
+    # The fields sit behind a single test of ``valid`` (NULL struct when the
+    # text is unreadable), so reading several fields shares one evaluation.
+    fields = F.when(valid, F.struct(year.alias("year"), month.alias("month"), hour.alias("hour"), day.alias("day")))
     return F.struct(
-        valid.alias("valid"),
-        F.when(valid, year).alias("year"),
-        F.when(valid, month).alias("month"),
-        F.when(valid, hour).alias("hour"),
-        F.when(valid, day).alias("day"),
+        fields.isNotNull().alias("valid"),
+        fields.getField("year").alias("year"),
+        fields.getField("month").alias("month"),
+        fields.getField("hour").alias("hour"),
+        fields.getField("day").alias("day"),
     )
