@@ -8,8 +8,9 @@ Signatures are cut into bands; documents that agree in a band are candidates.
 Equal sets are one class first and travel once. In each band's bucket all
 classes are compared with its best-connected member, which links most of a
 group in as many comparisons as it has members. Only where a bucket still holds
-several components are the pairs between them compared as well, so no candidate
-is lost and no group is expanded into all its pairs. Every link is confirmed on
+several components are pairs between them compared as well, unless a document
+has so many shingles of its own that no link is possible; so no candidate is
+lost and no group is expanded into all its pairs. Every link is confirmed on
 the full sets. Components are found by passing the smallest id along links.
 """
 
@@ -31,6 +32,8 @@ WORDS = 5
 BANDS, ROWS = 28, 5
 #: Words whose hashes a worker keeps.
 CACHE = 1_000_000
+#: Shingles that a worker keeps of documents compared before.
+HELD = 4_000_000
 #: Documents hashed at once.
 TOGETHER = 256
 _RANDOM = np.random.default_rng(20090101)
@@ -93,16 +96,26 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are at least ``percent`` alike."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, right = None, np.zeros(0, np.uint64)
+        sets: dict[int, np.ndarray] = {}
+        held = 0  # shingles in sets
+
+        def of(doc_id: int, text: str) -> np.ndarray:
+            nonlocal held
+            if doc_id not in sets:
+                if held > HELD:
+                    sets.clear()
+                    held = 0
+                sets[doc_id] = np.unique(shingles(text))
+                held += len(sets[doc_id])
+            return sets[doc_id]
+
         for batch in batches:
             kept = []
             for a, b, one, other in batch.itertuples(index=False):
-                if b != last:
-                    last, right = b, np.unique(shingles(other))
-                left = np.unique(shingles(one))
+                left, right = of(a, one), of(b, other)
                 if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
                     continue
-                both = len(left) + len(right) - len(np.union1d(left, right))
+                both = len(np.intersect1d(left, right, assume_unique=True))
                 if 100 * both >= percent * (len(left) + len(right) - both):
                     kept.append((a, b))
             yield pd.DataFrame(kept, columns=["a", "b"])
@@ -113,6 +126,32 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return left.join(own.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b").select("a", "b", "one", "other").mapInPandas(compare, "a bigint, b bigint")
 
 
+def _reach(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """node, size (of its set), reach: the largest set that it can be linked with.
+
+    A shingle that no other of these documents has is in no intersection. What
+    is left bounds the intersection i, and a link needs
+    100 * i >= percent * (size + other - i).
+    """
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                yield pd.DataFrame({"shingle": np.unique(shingles(text)).view(np.int64), "node": doc_id})
+
+    own = texts(keep_ids(docs.select("doc_id", "text"), nodes.withColumnRenamed("node", "doc_id")))
+    owners = own.mapInPandas(spread, "shingle bigint, node bigint").groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    alone = owners.filter("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    sizes = own.mapInPandas(_sizes, "node bigint, size bigint")
+    shared = F.col("size") - F.coalesce("alone", F.lit(0))
+    return sizes.join(alone, "node", "left").select("node", "size", (F.floor(shared * (100 + percent) / percent) - F.col("size")).alias("reach"))
+
+
+def _sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"node": batch["doc_id"], "size": [len(np.unique(shingles(t))) for t in batch["text"]]})
+
+
 def components(links: DataFrame) -> DataFrame:
     """node, component (the smallest node reachable) for every node of the links (a, b)."""
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
@@ -151,11 +190,14 @@ def group(docs: DataFrame, percent: int = 80) -> DataFrame:
     open_ = placed.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     several = open_.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("bucket")
     open_ = stored(open_.join(several, "bucket"), "buckets")
-    one = open_.select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    other = open_.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    between = one.join(other, "bucket").filter("a > b and of_a <> of_b").select("a", "b").distinct()
+    reach = _reach(open_.select("node").distinct(), docs, percent)
+    open_ = open_.join(reach, "node")
+    smallest = open_.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    open_ = stored(open_.join(smallest, "bucket").filter("reach >= smallest"), "buckets")
+    one, other = (open_.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "size", "reach")]) for x in "ab")
+    between = one.join(other, "bucket").filter("node_a > node_b and component_a <> component_b and size_a <= reach_b and size_b <= reach_a")
     tested = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = stored(between.join(tested, ["a", "b"], "left_anti"), "pairs")
+    more = stored(between.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
         new = stored(_confirmed(more, docs, percent), "links")
         if not new.isEmpty():
