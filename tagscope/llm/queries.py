@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.llm import decontamination, near_duplicates, packing, quality, secrets, token_files
+from tagscope.llm import decontamination, language_model, near_duplicates, packing, pseudonyms, quality, repeats, secrets, token_files, toxicity
 from tagscope.sources import fresh_path
 
 
@@ -71,3 +71,31 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of each document: 5-word shingle sets that are at least 85% alike."""
     return near_duplicates.group(_table(spark, data_dir, "documents"), percent=85)
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with pseudonyms for personal data, under the session's ``spark.tagscope.pseudonymKey``."""
+    key = spark.conf.get("spark.tagscope.pseudonymKey", "unset")
+    return pseudonyms.pseudonymize(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def _remainder(n: int) -> Column:
+    """The remainder of the CRC-32 of a document's id, by which rows are held out from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned without the held-out quarter of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    score = toxicity.scorer(docs, _table(spark, data_dir, "labels").filter(_remainder(4) != 2))
+    return docs.select("doc_id", (_remainder(4) == 2).alias("held_out"), score(F.col("text")).alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model that never saw a held-out tenth."""
+    return language_model.score(_table(spark, data_dir, "documents").select("doc_id", "text"), _remainder(10) == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and a digest of what is left."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")

@@ -46,8 +46,8 @@ class Encoder:
         if len(self._later) > CACHE:
             self._later.clear()
             self._first.clear()
-        self._first |= {p: np.array(self._ids(p), "<u4").tobytes() for p in {pieces[0] for pieces in cut} - self._first.keys()}
-        self._learn(set().union(*[pieces[1:] for pieces in cut]) - self._later.keys())
+        self._first |= {p: np.array(self._ids(p), "<u4").tobytes() for p in {pieces[0] for pieces in cut} if p not in self._first}
+        self._learn(p for p in set().union(*[pieces[1:] for pieces in cut]) if p not in self._later)
         later = self._later.__getitem__
         return [self._first[pieces[0]] + b"".join(map(later, pieces[1:])) for pieces in cut]
 
