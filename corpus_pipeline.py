@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagscope.llm import decontamination, near_duplicates, packing, quality, secrets
 from tagscope.llm.storage import stored
@@ -34,7 +35,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passwords, keys and tokens out of the texts."""
-    return secrets.redact_secrets(docs)
+    clean = secrets.redact_secrets(docs)
+    return clean.withColumn("n_chars", F.length("text").cast(clean.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def training_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ grow with the corpus, are joined by Spark.
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -44,13 +45,14 @@ RATE = 0.01
 #: Distinct words that a counting task holds.
 HELD = 500_000
 END = ""
+SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 SHAPES = {"x": (CLASSES, 3 * UNITS), "u": (UNITS, 3 * UNITS), "b": (3 * UNITS,), "v": (UNITS, CLASSES), "c": (CLASSES,)}
 
 
 def words(text: str) -> list[str]:
     """A text's words with A-Z in lower case, and its end."""
-    data = text.encode("utf-8", "surrogatepass").lower()  # bytes: A-Z and ASCII white space only
-    return [w.decode("utf-8", "surrogatepass") for w in data.split()] + [END]
+    data = text.encode("utf-8", "surrogatepass").lower().translate(SPACES)  # bytes: A-Z and ASCII white space only
+    return [*filter(None, data.decode("utf-8", "surrogatepass").split(" ")), END]
 
 
 @dataclass
@@ -143,34 +145,46 @@ def gradient(w: dict[str, np.ndarray], before: np.ndarray, now: np.ndarray, fres
     return flat, states[-1], loss
 
 
-def lanes(parts: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Class sequences dealt over ``n`` lanes of like length, longest lane first: (before, now, fresh, which part or -1), each (steps, lanes)."""
-    loads, dealt = np.zeros(n, np.int64), [[] for _ in range(n)]
-    for i in np.argsort([-len(p) for p in parts], kind="stable"):
-        lane = int(loads.argmin())
-        dealt[lane].append(int(i))
-        loads[lane] += len(parts[i])
-    order = np.argsort(-loads, kind="stable")
-    shape = (int(loads.max(initial=0)), n)
-    before, now, fresh, which = np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.zeros(shape, bool), np.full(shape, -1)
-    for k, lane in enumerate(order):
-        at = 0
-        for i in dealt[lane]:
-            p = parts[i]
-            now[at : at + len(p), k], before[at + 1 : at + len(p), k] = p, p[:-1]
-            fresh[at, k], which[at : at + len(p), k] = True, i
-            at += len(p)
-    return before, now, fresh, which
+class Lanes:
+    """Class sequences dealt over lanes of like length, the longest lane first."""
+
+    def __init__(self, parts: list[np.ndarray], n: int) -> None:
+        loads, dealt = [(0, k) for k in range(n)], [[] for _ in range(n)]
+        for i in np.argsort([-len(p) for p in parts], kind="stable"):
+            load, lane = loads[0]
+            dealt[lane].append(int(i))
+            heapq.heapreplace(loads, (load + len(parts[i]), lane))
+        sizes = np.zeros(n, np.int64)
+        for load, lane in loads:
+            sizes[lane] = load
+        order = np.argsort(-sizes, kind="stable")
+        inside = [i for lane in order for i in dealt[lane]]
+        lengths = np.array([len(parts[i]) for i in inside], np.int64)
+        self.loads = sizes[order]
+        self._starts = np.cumsum(self.loads) - self.loads
+        self._now = np.concatenate([parts[i] for i in inside]) if inside else np.zeros(0, np.int64)
+        self._fresh = np.zeros(len(self._now), bool)
+        self._fresh[np.cumsum(lengths) - lengths] = True
+        self._before = np.where(self._fresh, 0, np.roll(self._now, 1))
+        self._which = np.repeat(np.array(inside, np.int64), lengths)
+
+    def window(self, t: int, steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(class before, class now, whether a sequence begins, which sequence or -1) of the lanes that last beyond step t."""
+        live = int((self.loads > t).sum())
+        at = t + np.arange(min(steps, int(self.loads[0]) - t))[:, None]
+        real = at < self.loads[:live]
+        place = self._starts[:live] + np.minimum(at, self.loads[:live] - 1)
+        return self._before[place], self._now[place], self._fresh[place] & real, np.where(real, self._which[place], -1)
 
 
 def train(flat: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
-    """The weights after one pass over class sequences, by Adam."""
+    """The weights after one pass over non-empty class sequences, by Adam."""
     flat, mean, square = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
-    before, now, fresh, which = lanes(parts, TRAIN_LANES)
+    dealt = Lanes(parts, TRAIN_LANES)
     state = np.zeros((TRAIN_LANES, UNITS), np.float32)
-    for step, t in enumerate(range(0, len(now), TRAIN_STEPS), 1):
-        window = slice(t, t + TRAIN_STEPS)
-        g, state, _ = gradient(unpack(flat), before[window], now[window], fresh[window], which[window] >= 0, state)
+    for step, t in enumerate(range(0, int(dealt.loads[0]), TRAIN_STEPS), 1):
+        before, now, fresh, which = dealt.window(t, TRAIN_STEPS)
+        g, state, _ = gradient(unpack(flat), before, now, fresh, which >= 0, state[: now.shape[1]])
         g *= min(1, 1 / max(float(np.sqrt((g * g).sum())), 1e-9))
         mean += 0.1 * (g - mean)
         square += 0.01 * (g * g - square)
@@ -179,18 +193,16 @@ def train(flat: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
 
 
 def score_classes(flat: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
-    """The log10 probability of each class sequence."""
+    """The log10 probability of each non-empty class sequence."""
     w, total = unpack(flat), np.zeros(len(parts))
-    before, now, fresh, which = lanes(parts, min(LANES, max(1, len(parts))))
-    state = np.zeros((now.shape[1], UNITS), np.float32)
-    for t in range(0, len(now), STEPS):
-        live = int((which[t] >= 0).sum())  # lanes end in order
-        window = (slice(t, t + STEPS), slice(live))
-        states, _ = run(w, before[window], fresh[window], state[:live])
+    dealt = Lanes(parts, LANES)
+    state = np.zeros((LANES, UNITS), np.float32)
+    for t in range(0, int(dealt.loads[0]), STEPS):
+        before, now, fresh, which = dealt.window(t, STEPS)
+        states, _ = run(w, before, fresh, state[: now.shape[1]])
         state = states[-1]
-        chances = np.take_along_axis(log_chances(w, states), now[window][..., None], 2)[..., 0]
-        part = which[window]
-        total += np.bincount(part[part >= 0], chances[part >= 0], len(parts))
+        chances = np.take_along_axis(log_chances(w, states), now[..., None], 2)[..., 0]
+        total += np.bincount(which[which >= 0], chances[which >= 0], len(parts))
     return total / np.log(10)
 
 

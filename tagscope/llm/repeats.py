@@ -32,7 +32,7 @@ LENGTH, KEY = 50, 20
 #: Strings in a segment at most, so that they fit the bits of a number.
 RUN = 60
 #: Bytes that are hashed or sorted at once; single texts and keys may be longer.
-TOGETHER = 2_000_000
+TOGETHER = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(int(STEP), -1, 2**64))
 

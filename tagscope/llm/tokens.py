@@ -17,7 +17,9 @@ from functools import cache
 import numpy as np
 
 #: Pieces that a worker keeps; beyond, it starts its cache anew.
-CACHE = 1_000_000
+CACHE = 700_000
+#: Characters that are cut into pieces at once.
+AT_ONCE = 1_000_000
 #: New pieces that are encoded as one text, with separators between them.
 TOGETHER = 400
 CUT = re.compile(r" (?=\S)")
@@ -42,6 +44,18 @@ class Encoder:
         return self._model.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
+        out: list[bytes] = []
+        part: list[str] = []
+        size = 0
+        for text in texts:
+            part.append(text)
+            size += len(text)
+            if size > AT_ONCE:
+                out += self._encode(part)
+                part, size = [], 0
+        return out + self._encode(part)
+
+    def _encode(self, texts: Sequence[str]) -> list[bytes]:
         cut = [CUT.split(t) if UNEVEN.search(t) else t.split(" ") for t in texts]
         if len(self._later) > CACHE:
             self._later.clear()
