@@ -213,7 +213,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     by_key = Window.partitionBy("key")
     segments = own.mapInPandas(_segments, "key bigint, doc_id bigint, place bigint")
     shared = segments.withColumn("low", F.min("doc_id").over(by_key)).withColumn("high", F.max("doc_id").over(by_key)).filter("low <> high")
-    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places"))
+    places = stored(shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places")), "places")
     cut = stored(own.join(places, "doc_id").mapInPandas(_cut, "key bigint, name bigint, segment binary, doc_id bigint, place bigint"), "segments")
     distinct = cut.filter("segment is not null").select("key", "name", "segment", "doc_id").repartition(n, "key").sortWithinPartitions("key")
     found = stored(distinct.mapInPandas(_compare, "name bigint, owner bigint, bits bigint"), "repeats")

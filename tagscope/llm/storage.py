@@ -11,9 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tagscope.sources import fresh_path, write_table
 
 
+#: Whether Spark deletes a query's shuffle files once it has ended.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder of the session's ``spark.checkpoint.dir``, and read back."""
-    return write_table(df, fresh_path(df.sparkSession, name))
+    """``df`` written to a new folder of the session's ``spark.checkpoint.dir``, and read back.
+
+    Nothing reads the query's shuffle files after that, so they go at once.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_UP, "false")
+    conf.set(CLEAN_UP, "true")
+    try:
+        return write_table(df, fresh_path(df.sparkSession, name))
+    finally:
+        conf.set(CLEAN_UP, before)
 
 
 def partitions(spark: SparkSession) -> int:
