@@ -5,11 +5,10 @@ with these settings: 100 dimensions, window 5, minimum count 5, step
 0.025, one iteration and a caller-fixed seed. Each title's token list, or
 each question's tag list, is one sentence.
 
-Sentences are put in id order before fitting. With a single training
-partition (the default, and what the settings above assume) the fit then
-sees the same sentence order on every run, so the same seed gives the same
-vectors. More partitions train faster on a cluster and trade that
-repeatability, and some accuracy, for speed. Spark's Word2Vec keeps the
+Every core of the session trains on its own part of the sentences, and Spark
+merges the weights after each iteration. The vectors thus depend on how the
+sentences are partitioned, but related terms end up close together however many
+tasks take part. Spark's Word2Vec keeps the
 vocabulary and the weights (vocabulary x dimensions) on the driver and on
 every executor, so the vocabulary, not the corpus, bounds what fits.
 
@@ -34,33 +33,28 @@ DEFAULTS = {
     "step_size": 0.025,
     "max_iter": 1,
     "seed": 42,
-    "num_partitions": 1,
+    "num_partitions": None,
 }
 
 
 def train_vectors(
     sentences: DataFrame,
     column: str,
-    order_by: str | None = None,
     vector_size: int = 100,
     window: int = 5,
     min_count: int = 5,
     step_size: float = 0.025,
     max_iter: int = 1,
     seed: int = 42,
-    num_partitions: int = 1,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Fit Word2Vec on the array column ``column``; one row per vocabulary word: word, vector.
 
-    The vocabulary is every token occurring at least ``min_count`` times.
+    ``num_partitions`` tasks train, by default as many as the session runs at
+    once. The vocabulary is every token occurring at least ``min_count`` times.
     Fails (as Spark's Word2Vec does) when no token reaches ``min_count``.
     """
-    corpus = sentences.where(F.col(column).isNotNull())
-    if order_by:
-        corpus = corpus.orderBy(order_by)
-    corpus = corpus.select(F.col(column).alias("sentence"))
-    if num_partitions == 1:
-        corpus = corpus.coalesce(1)
+    corpus = sentences.where(F.col(column).isNotNull()).select(F.col(column).alias("sentence"))
     estimator = Word2Vec(
         vectorSize=vector_size,
         windowSize=window,
@@ -68,7 +62,7 @@ def train_vectors(
         stepSize=step_size,
         maxIter=max_iter,
         seed=seed,
-        numPartitions=num_partitions,
+        numPartitions=num_partitions or sentences.sparkSession.sparkContext.defaultParallelism,
         inputCol="sentence",
         outputCol="sentence_vector",
     )
@@ -78,12 +72,12 @@ def train_vectors(
 
 def title_word_vectors(tokens: DataFrame, **params) -> DataFrame:
     """Word vectors trained on title token lists (``tokenize_titles`` output): word, vector."""
-    return train_vectors(tokens, "tokens", order_by="id", **params)
+    return train_vectors(tokens, "tokens", **params)
 
 
 def tag_vectors(lists: DataFrame, **params) -> DataFrame:
     """Tag vectors trained on each question's tag list (``tag_lists`` output): tag, vector."""
-    vectors = train_vectors(lists, "tags", order_by="question_id", **params)
+    vectors = train_vectors(lists, "tags", **params)
     return vectors.withColumnRenamed("word", "tag")
 
 

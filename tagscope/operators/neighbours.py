@@ -15,14 +15,14 @@ Approximate (``lsh_cosine_top_k``)
     Random-hyperplane hashing (SimHash): each of ``tables`` hash tables puts a
     vector in the bucket named by the signs of its dot products with a few
     random hyperplanes, so vectors at a small angle usually share a bucket.
-    Neighbours are searched only inside buckets, with the exact cosine, and
-    the best hits over all tables are kept. A bucket larger than
-    ``max_bucket`` (a dense cluster, or one value shared by a third of the
-    rows) is split into hash-chosen slices of bounded size, so no task ever
-    holds an unbounded group; the slices of such a bucket are each still
-    searched exactly and the other tables make up for the split. The number
-    of bits and tables is tuned from the exact neighbours of a small random
-    sample so that the expected recall meets a target.
+    Hyperplanes go through the mean of a sample, so that one dense cluster
+    spreads over many buckets. Neighbours are searched only inside buckets,
+    with the exact cosine, and the best hits over all tables are kept. A
+    bucket larger than ``max_bucket`` is cut into slices, and every pair of its
+    slices is searched in a task of its own: no task holds an unbounded group,
+    and no pair of a bucket is lost. The number of bits and tables is tuned
+    from the exact neighbours of a small random sample so that the expected
+    recall meets a target.
 """
 
 from __future__ import annotations
@@ -47,21 +47,26 @@ def _normalise(mat: np.ndarray) -> np.ndarray:
 
 
 def _best(q_ids, q_mat, c_ids, c_mat, k: int, exclude_self: bool, chunk: int = 512) -> pd.DataFrame:
-    """Per query, every candidate at or above its (k+1)-th best cosine, self removed.
+    """Per query, its ``k`` best candidates (one more with ``exclude_self``, before the query itself is dropped).
 
-    Keeping everything tied at the threshold means the exact top-k (with any
-    tie-break) is always inside the output; the caller trims it.
+    Ties go to the smaller candidate id, so however many vectors are equal, a
+    query keeps no more rows than that.
     """
     keep = min(k + (1 if exclude_self else 0), len(c_ids))
     if keep == 0 or len(q_ids) == 0:
         return pd.DataFrame({"qid": [], "cid": [], "similarity": []})
-    c_norm = _normalise(c_mat)
+    order = np.argsort(c_ids, kind="stable")
+    c_ids, c_norm = c_ids[order], _normalise(c_mat[order])
     out_q, out_c, out_s = [], [], []
     for start in range(0, len(q_ids), chunk):
         q_part = _normalise(q_mat[start:start + chunk])
-        sims = q_part @ c_norm.T
+        sims = np.round(q_part @ c_norm.T, 14)  # equal vectors stay equal whatever the order of summing
         threshold = np.partition(sims, -keep, axis=1)[:, -keep]
         rows, cols = np.nonzero(sims >= threshold[:, None])
+        best = np.lexsort((cols, -sims[rows, cols], rows))
+        rows, cols = rows[best], cols[best]
+        nth = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        rows, cols = rows[nth < keep], cols[nth < keep]
         out_q.append(q_ids[start + rows])
         out_c.append(c_ids[cols])
         out_s.append(sims[rows, cols])
@@ -75,7 +80,7 @@ def _blocks(df: DataFrame, id_col: str, vec_col: str, n_blocks: int, prefix: str
     keyed = df.select(
         F.pmod(F.xxhash64(id_col), F.lit(n_blocks)).alias(f"{prefix}_block"),
         F.col(id_col).alias("_id"),
-        F.col(vec_col).cast("array<double>").alias("_vec"),
+        F.col(vec_col).alias("_vec"),
     )
     return keyed.groupBy(f"{prefix}_block").agg(
         F.collect_list("_id").alias(f"{prefix}_ids"),
@@ -149,34 +154,34 @@ def valid_vectors(df: DataFrame, vector: str, dim: int) -> DataFrame:
     return df.where(v.isNotNull() & (F.size(v) == dim) & finite & nonzero)
 
 
-def plan_hash_tables(
-    similarities: np.ndarray, n: int, target_recall: float = 0.95, max_tables: int = 64, group_cost: float = 1e5,
-) -> tuple[int, int]:
-    """Choose (bits, tables) for SimHash from sample neighbour similarities.
+def plan_hash_tables(similarities: np.ndarray, n: int, target_recall: float = 0.95, group_cost: float = 1e5) -> tuple[int, int]:
+    """Choose (bits, tables) for SimHash from sample neighbour similarities; at least one bit.
 
     Two vectors at angle t share a one-bit bucket with probability
     p = 1 - t / pi, a b-bit bucket with p**b and at least one of L buckets
-    with 1 - (1 - p**b)**L. The cheapest (b, L) whose mean recall over the
-    sampled true neighbours reaches ``target_recall`` is returned, costed as
+    with 1 - (1 - p**b)**L. For each number of bits up to the table's size the
+    fewest tables whose mean recall over the sampled true neighbours reaches
+    ``target_recall`` are found, and the cheapest choice is returned, costed as
     the expected pair comparisons L * n * n / 2**b plus ``group_cost``
-    comparisons' worth of fixed work for each of the L * 2**b bucket
-    searches; (0, 1) means one bucket, which is the exact search.
+    comparisons' worth of fixed work for each of the L * 2**b bucket searches.
     """
     sims = np.clip(np.asarray(similarities, dtype=np.float64), -1.0, 1.0)
-    if sims.size == 0 or n < 2:
-        return 0, 1
+    if sims.size == 0:
+        sims = np.zeros(1)
     p = 1.0 - np.arccos(sims) / np.pi
-    best = (0, 1, float(n) * n)
-    for bits in range(1, 21):
-        share = p ** bits
-        for tables in range(1, max_tables + 1):
-            cost = tables * float(n) * n / (2 ** bits) + group_cost * tables * (2 ** bits)
-            if cost >= best[2]:
+    best, least = (1, 1), math.inf
+    for bits in range(1, max(1, n.bit_length()) + 1):
+        tables, missed = 1, 1.0 - p ** bits
+        miss = missed.copy()
+        while np.mean(1.0 - miss) < target_recall:
+            tables += 1
+            miss *= missed
+            if tables * float(n) * n / 2 ** bits >= least:
                 break
-            if np.mean(1.0 - (1.0 - share) ** tables) >= target_recall:
-                best = (bits, tables, cost)
-                break
-    return best[0], best[1]
+        cost = tables * float(n) * n / 2 ** bits + group_cost * tables * 2 ** bits
+        if cost < least:
+            best, least = (bits, tables), cost
+    return best
 
 
 def lsh_cosine_top_k(
@@ -188,69 +193,60 @@ def lsh_cosine_top_k(
     sample_rows: int = 256,
     max_bucket: int = 4096,
     seed: int = 7,
-    exact_below: int = 4096,
 ) -> DataFrame:
     """Approximate top-``k`` neighbours of every vector among the others: qid, rank, cid, similarity.
 
     Similarities are exact cosines; only the candidate set is approximate.
     The number of hash bits and tables is tuned on the exact neighbours of a
     random sample of about ``sample_rows`` vectors, so that the expected share
-    of true neighbour pairs found is ``target_recall``. Below ``exact_below``
-    vectors even the sampling step costs more than the blocked exact search,
-    which is then used directly (with full recall).
+    of true neighbour pairs found is ``target_recall``.
     """
     spark = vectors.sparkSession
-    first = vectors.select(F.size(vector).alias("d")).limit(1).collect()
     id_type = dict(vectors.dtypes)[id_col]
-    schema = f"qid {id_type}, cid {id_type}, similarity double"
-    if not first:
-        return spark.createDataFrame([], f"qid {id_type}, rank int, cid {id_type}, similarity double")
-    dim = int(first[0]["d"])
     n = vectors.count()
-    if n < exact_below:
-        return cosine_top_k(vectors, vectors, k, id_col, id_col, vector, True)
-    probe = vectors.sample(False, min(1.0, sample_rows / max(n, 1)), seed)
-    sample_hits = cosine_top_k(probe, vectors, k, id_col, id_col, vector, True)
-    sims = np.array([r["similarity"] for r in sample_hits.select("similarity").collect()])
-    bits, tables = plan_hash_tables(sims, n, target_recall)
-    if bits == 0:
-        # No hashing is cheaper than the exact search at this recall.
-        return cosine_top_k(vectors, vectors, k, id_col, id_col, vector, True)
+    if n == 0:
+        return spark.createDataFrame([], f"qid {id_type}, rank int, cid {id_type}, similarity double")
+    base = vectors.select(F.col(id_col).alias("id"), F.col(vector).alias("vec"))
+    # Ordering by a hash of the id makes the sample the same in every run.
+    probe = base.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample_rows)
+    own = {r["id"]: np.array(r["vec"], dtype=np.float64) for r in probe.collect()}
+    hits = cosine_top_k(probe, base, k, "id", "id", "vec", True).join(base, F.col("cid") == F.col("id")).select("qid", "vec").collect()
+    centre = np.mean(list(own.values()), axis=0)
+    dim = len(centre)
+
+    def angle(a, b):
+        a, b = a - centre, np.array(b, dtype=np.float64) - centre
+        return float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-300))
+
+    bits, tables = plan_hash_tables(np.array([angle(own[r["qid"]], r["vec"]) for r in hits]), n, target_recall)
     planes = np.random.default_rng(seed).standard_normal((tables, bits, dim))
     weights = (1 << np.arange(bits)).astype(np.int64)
-
-    base = vectors.select(F.col(id_col).alias("id"), F.col(vector).cast("array<double>").alias("vec"))
+    vec_type = dict(base.dtypes)["vec"]
 
     def signatures(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            mat = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
+            mat = np.stack(pdf["vec"].to_numpy()).astype(np.float64) - centre
             signs = np.einsum("nd,tbd->ntb", mat, planes) > 0
-            buckets = (signs.astype(np.int64) * weights).sum(axis=2)
-            yield pd.DataFrame({
-                "id": np.repeat(pdf["id"].to_numpy(), tables),
-                "vec": np.repeat(pdf["vec"].to_numpy(), tables),
-                "tbl": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
-                "bucket": buckets.reshape(-1),
-            })
-
-    hashed = base.mapInPandas(signatures, f"id {id_type}, vec array<double>, tbl int, bucket long")
-    sizes = hashed.groupBy("tbl", "bucket").agg(F.count(F.lit(1)).alias("size"))
-    slices = sizes.select(
-        "tbl", "bucket", F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(max_bucket))).cast("int").alias("slices")
-    )
-    keyed = hashed.join(slices, ["tbl", "bucket"]).withColumn(
-        "slice", F.pmod(F.xxhash64("id", "tbl"), F.col("slices"))
-    )
+            yield pd.DataFrame({"id": pdf["id"], "vec": pdf["vec"], "buckets": list((signs.astype(np.int64) * weights).sum(axis=2))})
+
+    hashed = base.mapInPandas(signatures, f"id {id_type}, vec {vec_type}, buckets array<bigint>").select("id", "vec", F.posexplode("buckets").alias("tbl", "bucket"))
+    large = hashed.groupBy("tbl", "bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > max_bucket)
+    slices = large.select("tbl", "bucket", F.ceil(F.col("size") / F.lit(max_bucket)).cast("int").alias("slices"))
+    placed = hashed.join(slices, ["tbl", "bucket"], "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+    own_slice = F.pmod(F.xxhash64("id", "tbl"), F.col("slices")).cast("int")
+    # A vector goes to every pair of slices that its own slice is part of.
+    pairs = placed.withColumn("own", own_slice).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    keyed = pairs.select("tbl", "bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id", "vec")
 
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
         ids = pdf["id"].to_numpy()
         mat = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
         return _best(ids, mat, ids, mat, k, True)
 
-    hits = keyed.select("tbl", "bucket", "slice", "id", "vec").groupBy("tbl", "bucket", "slice").applyInPandas(search, schema)
-    unique = hits.groupBy("qid", "cid").agg(F.max("similarity").alias("similarity"))
+    found = keyed.groupBy("tbl", "bucket", "one", "two").applyInPandas(search, f"qid {id_type}, cid {id_type}, similarity double")
+    unique = found.groupBy("qid", "cid").agg(F.max("similarity").alias("similarity"))
     window = Window.partitionBy("qid").orderBy(F.desc("similarity"), F.asc("cid"))
     ranked = unique.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
     return ranked.select("qid", F.col("rank").cast("int").alias("rank"), "cid", "similarity")

@@ -106,15 +106,35 @@ def tag_pair_lift(tags: DataFrame, min_questions: int = 5) -> DataFrame:
     """
     distinct = tags.where(F.col("tag").isNotNull()).select("question_id", "tag").distinct()
     per_tag = distinct.groupBy("tag").agg(_count("n"))
-    total = distinct.select("question_id").distinct().count()
+    total = distinct.agg(F.count_distinct("question_id")).scalar()
     pairs = tag_pair_counts(tags).where(F.col("questions") >= min_questions)
     a = per_tag.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a"))
     b = per_tag.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b"))
     joined = pairs.join(a, "tag_a").join(b, "tag_b")
-    lift = F.col("questions") * F.lit(float(total)) / (F.col("n_a") * F.col("n_b"))
+    lift = F.col("questions") * total.cast("double") / (F.col("n_a") * F.col("n_b"))
     return joined.select("tag_a", "tag_b", "questions", lift.alias("lift"))
 
 
+def tag_pair_lift_by_year(with_tags: DataFrame) -> DataFrame:
+    """How much more often than by chance two tags meet within each known year: year, tag_a, tag_b, questions, lift.
+
+    lift = shared * N / (questions_a * questions_b), all counted over the
+    year's questions that have tags. Every pair of different tags that a
+    question of the year carries is reported.
+    """
+    listed = with_tags.where(F.col("year").isNotNull() & (F.size("tags") > 0)).select("year", F.array_sort(F.array_distinct("tags")).alias("tags"))
+    total = listed.groupBy("year").agg(_count("n"))
+    per_tag = listed.select("year", F.explode("tags").alias("tag")).groupBy("year", "tag").agg(_count("n"))
+    first = listed.select("year", "tags", F.posexplode("tags").alias("at", "tag_a"))
+    pairs = first.select("year", "tag_a", F.explode(F.expr("slice(tags, at + 2, size(tags))")).alias("tag_b"))
+    shared = pairs.groupBy("year", "tag_a", "tag_b").agg(_count("questions"))
+    a = per_tag.select("year", F.col("tag").alias("tag_a"), F.col("n").alias("n_a"))
+    b = per_tag.select("year", F.col("tag").alias("tag_b"), F.col("n").alias("n_b"))
+    joined = shared.join(a, ["year", "tag_a"]).join(b, ["year", "tag_b"]).join(total, "year")
+    lift = F.col("questions") * F.col("n").cast("double") / (F.col("n_a") * F.col("n_b"))
+    return joined.select("year", "tag_a", "tag_b", "questions", lift.alias("lift"))
+
+
 def _question_tags(with_tags: DataFrame) -> DataFrame:
     """One row per (typed question, distinct tag): the question's columns plus ``tag``."""
     return with_tags.select("id", "year", "score", F.explode(F.array_distinct("tags")).alias("tag"))

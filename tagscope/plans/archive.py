@@ -5,13 +5,9 @@ An archive folder holds ``questions.parquet``, ``question_tags.parquet``,
 :class:`Archive` reads them by name and applies the standard preparation, so
 every job starts from the same typed tables.
 
-Question records are hash-partitioned on the question id as they are read:
-every question job de-duplicates on id, and the per-question steps after it
-(tokens per question, joins with the tag lists) reuse the same partitioning,
-so that one shuffle serves them all. Tag rows are spread the same way on the
-question id only when they arrive as fewer scan tasks than the cluster has
-cores (one large unsplittable file, say); otherwise they are left as read,
-because tag counts group by tag, not by question.
+Tables are left in the partitions in which they are read. Filters and typing
+happen at the scan, so only typed columns cross the shuffle that makes question
+ids unique, and tag counts shuffle by tag alone.
 """
 
 from __future__ import annotations
@@ -25,15 +21,6 @@ from tagscope.operators.words import title_words, tokenize_titles
 from tagscope.sources.tables import read_embeddings, read_question_tags, read_questions, read_term_lists
 
 
-def spread_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan has fewer tasks than the default parallelism."""
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
-    return df
-
-
 class Archive:
     """Lazily loaded tables of one archive folder."""
 
@@ -46,14 +33,7 @@ class Archive:
 
     @cached_property
     def raw_questions(self) -> DataFrame:
-        # Every question job de-duplicates on id, so the raw records are
-        # hash-partitioned on id once; the de-duplication, per-question word
-        # counts and joins on the question id then all reuse that partitioning.
-        raw = read_questions(self.spark, self.path("questions"))
-        parallelism = self.spark.sparkContext.defaultParallelism
-        if raw.rdd.getNumPartitions() < parallelism:
-            return raw.repartition(parallelism, "id")
-        return raw.repartition("id")
+        return read_questions(self.spark, self.path("questions"))
 
     @cached_property
     def questions(self) -> DataFrame:
@@ -65,8 +45,7 @@ class Archive:
 
     @cached_property
     def tags(self) -> DataFrame:
-        raw = read_question_tags(self.spark, self.path("question_tags"))
-        return load_question_tags(spread_by_key(raw, "question_id"))
+        return load_question_tags(read_question_tags(self.spark, self.path("question_tags")))
 
     @cached_property
     def terms(self) -> DataFrame:

@@ -265,6 +265,11 @@ def tag_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_pair_counts(Archive(spark, data_dir).tags)
 
 
+def tag_pair_lift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how much more often than by chance two tags share a question."""
+    return tags.tag_pair_lift_by_year(questions_with_tags(spark, data_dir))
+
+
 def tag_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag pairs that share questions far more often than chance, by lift."""
     return tags.tag_pair_lift(Archive(spark, data_dir).tags, 5)

@@ -141,3 +141,10 @@ def test_generic_building_blocks(spark, small):
     assert [(r.year, r.month, r.hour, r.s) for r in parts] == [(2014, 1, 2, 12.0), (None, None, None, None)]
     with pytest.raises(Exception):
         basics.with_double(raw, "s", strict=True).collect()
+
+
+def test_tag_pair_lift_by_year_by_hand(spark):
+    rows = [(1, 2010, 5, ["a", "b", "a"]), (2, 2010, 1, ["a"]), (3, 2010, 1, ["b", "a"]), (4, 2010, 1, []), (5, 2011, 1, ["b", "c"]), (6, None, 1, ["a", "b"])]
+    listed = spark.createDataFrame(rows, "id bigint, year int, score int, tags array<string>")
+    got = sorted(tuple(r) for r in tags.tag_pair_lift_by_year(listed).collect())
+    assert got == [(2010, "a", "b", 2, 2 * 3 / (3 * 2)), (2011, "b", "c", 1, 1.0)]

@@ -38,11 +38,13 @@ def test_csv_export_round_trip(spark, mid_dir):
 
 
 def test_run_sql_over_typed_views(spark, mid_dir):
-    as_written = sql.run_sql_on_questions(spark, mid_dir)
-    matches = jobs.yearly_max_score_matches(spark, mid_dir)
-    assert rows_of(as_written) == rows_of(matches.select("score", "year", "title"))
+    breadth = {r.year: (r.tags, r.tags_per_question) for r in sql.run_sql_on_questions(spark, mid_dir).collect()}
+    carried = jobs.questions_with_tags(spark, mid_dir).where("size(tags) > 0").select("id", "year", F.explode(F.array_distinct("tags")).alias("tag"))
+    expected = carried.groupBy("year").agg(F.count_distinct("tag"), F.count("*") / F.count_distinct("id")).collect()
+    assert len(breadth) >= 9 and breadth == {r[0]: (r[1], r[2]) for r in expected}
+    assert not spark.catalog.tableExists("questions")
     counted = sql.run_sql_on_questions(
-        spark, mid_dir, "SELECT count(DISTINCT q.id) AS n FROM questions q JOIN question_tags t ON t.question_id = q.id AND t.tag IS NOT NULL")
+        spark, mid_dir, "SELECT count(DISTINCT q.id) AS n FROM {questions} q JOIN {question_tags} t ON t.question_id = q.id AND t.tag IS NOT NULL")
     assert counted.collect()[0].n == jobs.tag_lists(spark, mid_dir).join(
         jobs.load_questions(spark, mid_dir).select(F.col("id").alias("question_id")), "question_id").count()
 

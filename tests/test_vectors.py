@@ -24,16 +24,24 @@ def test_planted_clusters_are_recovered(spark):
     groups, sentences = _planted(spark)
     vectors = embeddings.title_word_vectors(sentences, **embeddings.DEFAULTS)
     assert sorted(r.word for r in vectors.collect()) == sorted(w for g in groups for w in g)
-    found = embeddings.all_neighbours(vectors, 5, key="word")
-    for r in found.collect():
+    found = embeddings.all_neighbours(vectors, 5, key="word").collect()
+    assert len(found) == 90
+    for r in found:
         assert r.neighbour[0] == r.word[0], (r.word, r.neighbour)
 
 
-def test_same_seed_gives_same_vectors(spark):
-    _, sentences = _planted(spark)
-    one = {r.word: r.vector for r in embeddings.title_word_vectors(sentences, **embeddings.DEFAULTS).collect()}
-    two = {r.word: r.vector for r in embeddings.title_word_vectors(sentences, **embeddings.DEFAULTS).collect()}
-    assert one == two
+def test_vocabularies_are_those_of_the_vocabulary_jobs(spark, mid_dir):
+    words = {r.word for r in jobs.title_word_vectors(spark, mid_dir).select("word").collect()}
+    assert words == {r.word for r in jobs.title_vocabulary(spark, mid_dir).select("word").collect()}
+    tags = {r.tag for r in jobs.tag_vectors(spark, mid_dir).select("tag").collect()}
+    assert tags == {r.tag for r in jobs.tag_vocabulary(spark, mid_dir).select("tag").collect()}
+
+
+def test_equal_vectors_keep_few_rows(spark):
+    ids = np.arange(3000)
+    kept = neighbours._best(ids, np.ones((3000, 4)), ids, np.ones((3000, 4)), 10, True)
+    assert kept.groupby("qid").size().max() <= 11
+    assert set(kept[kept["qid"] == 2999]["cid"]) >= set(range(10))
 
 
 def test_probe_rows_agree_with_all_neighbours(spark):
@@ -103,15 +111,31 @@ def test_hashed_neighbours_recall_on_clusters(spark):
     mat = np.array([centres[i % 40] + 0.15 * rng.standard_normal(16) for i in range(4000)])
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(mat)], "id bigint, vector array<double>")
     exact = {(r.qid, r.cid) for r in neighbours.cosine_top_k(df, df, 10).collect()}
-    approx = neighbours.lsh_cosine_top_k(df, 10, exact_below=0).collect()
+    approx = neighbours.lsh_cosine_top_k(df, 10).collect()
     assert len({(r.qid, r.cid) for r in approx} & exact) / len(exact) >= 0.9
     unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
     for r in approx[:200]:
         assert abs(r.similarity - float(unit[r.qid] @ unit[r.cid])) < 1e-9
 
 
-def test_hash_table_plan_prefers_exact_search_for_weak_neighbours():
-    assert neighbours.plan_hash_tables(np.full(100, 0.1), 10_000) == (0, 1)
+def test_hashed_neighbours_recall_in_one_dense_cluster(spark):
+    rng = np.random.default_rng(5)
+    mat = 5 + 0.2 * rng.standard_normal((20_000, 16))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(mat)], "id bigint, vector array<double>")
+    approx = neighbours.lsh_cosine_top_k(df, 10).where("qid % 50 = 0").collect()
+    unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
+    exact = {(q, int(c)) for q in range(0, 20_000, 50) for c in np.argsort(-np.where(np.arange(20_000) == q, -2, unit @ unit[q]))[:10]}
+    assert len({(r.qid, r.cid) for r in approx} & exact) / len(exact) >= 0.9
+
+
+def test_stored_vector_job_recall(spark, mid_dir):
+    exact = {(r.vec_id, r.neighbour_id) for r in jobs.embedding_neighbours(spark, mid_dir).collect()}
+    approx = {(r.vec_id, r.neighbour_id) for r in jobs.approx_embedding_neighbours(spark, mid_dir).collect()}
+    assert exact and len(approx & exact) / len(exact) >= 0.9
+
+
+def test_hash_table_plan_always_hashes():
+    assert neighbours.plan_hash_tables(np.full(100, 0.1), 10_000)[0] >= 1
     bits, tables = neighbours.plan_hash_tables(np.full(100, 0.95), 1_000_000)
     assert bits > 0 and tables >= 1
 
