@@ -22,8 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagscope.llm.columns import texts
-
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, votes string"
 #: Good documents among all, where the estimate starts.
 PRIOR = 0.8
@@ -124,7 +122,7 @@ def judge(docs: DataFrame, least: float = 0.5) -> DataFrame:
     words and fail. A column already called quality is replaced.
     """
     found = F.pandas_udf(_measures, MEASURES)(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    counted = texts(docs).select(found["votes"].alias("votes")).groupBy("votes").count()
+    counted = docs.select(found["votes"].alias("votes")).groupBy("votes").count()
     chances = estimate({r["votes"]: r["count"] for r in counted.collect()})  # at most 3 ** rules patterns
     known = F.create_map(*[F.lit(x) for pair in chances.items() for x in pair]) if chances else F.lit(None).cast("map<string,double>")
     judged = docs.withColumn("quality", found)
