@@ -31,7 +31,7 @@ WORDS = 5
 #: Bands and values in each; two values a hash. Sets 80% alike share a band with a chance above 0.9999.
 BANDS, ROWS = 28, 5
 #: Words whose hashes a worker keeps.
-CACHE = 1_000_000
+CACHE = 300_000
 #: Shingles that a worker keeps of documents compared before.
 HELD = 4_000_000
 #: Documents hashed at once.

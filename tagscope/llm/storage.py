@@ -11,22 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tagscope.sources import fresh_path, write_table
 
 
-#: Whether Spark deletes a query's shuffle files once it has ended.
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings for writing a table. Nothing reads a query's shuffle files once its table is written, so they go at once;
+#: and texts can be long, so Python workers take fewer rows at a time than Spark gives them by default.
+WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder of the session's ``spark.checkpoint.dir``, and read back.
-
-    Nothing reads the query's shuffle files after that, so they go at once.
-    """
+    """``df`` written to a new folder of the session's ``spark.checkpoint.dir``, and read back."""
     conf = df.sparkSession.conf
-    before = conf.get(CLEAN_UP, "false")
-    conf.set(CLEAN_UP, "true")
+    before = {k: conf.get(k) for k in WRITING}
+    for k, v in WRITING.items():
+        conf.set(k, v)
     try:
         return write_table(df, fresh_path(df.sparkSession, name))
     finally:
-        conf.set(CLEAN_UP, before)
+        for k, v in before.items():
+            conf.set(k, v)
 
 
 def partitions(spark: SparkSession) -> int:

@@ -17,7 +17,7 @@ from functools import cache
 import numpy as np
 
 #: Pieces that a worker keeps; beyond, it starts its cache anew.
-CACHE = 1_500_000
+CACHE = 1_000_000
 #: Characters that are cut into pieces at once.
 AT_ONCE = 1_000_000
 #: New pieces that are encoded as one text, with separators between them.
