@@ -33,10 +33,10 @@ from tagscope.llm.columns import texts
 from tagscope.llm.storage import stored
 
 #: Words with a class of their own (the end of a text is one), beginnings with a class, and units of the hidden state.
-OWN, STARTS, UNITS = 64, 63, 32
+OWN, STARTS, UNITS = 64, 63, 24
 CLASSES = OWN + STARTS + 1
 #: Words whose counts every worker holds.
-FREQUENT = 200_000
+FREQUENT = 100_000
 #: Texts side by side and steps in a window, in training and in scoring.
 TRAIN_LANES, TRAIN_STEPS, LANES, STEPS = 32, 16, 512, 32
 #: Rounds of training, and the part of each training text that is learned from over all rounds.
@@ -201,7 +201,9 @@ def score_classes(flat: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
         before, now, fresh, which = dealt.window(t, STEPS)
         states, _ = run(w, before, fresh, state[: now.shape[1]])
         state = states[-1]
-        chances = np.take_along_axis(log_chances(w, states), now[..., None], 2)[..., 0]
+        logits = states @ w["v"] + w["c"]
+        most = logits.max(-1, keepdims=True)
+        chances = (np.take_along_axis(logits, now[..., None], 2) - most)[..., 0] - np.log(np.exp(logits - most).sum(-1))
         total += np.bincount(which[which >= 0], chances[which >= 0], len(parts))
     return total / np.log(10)
 
