@@ -180,12 +180,11 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _removed(data: bytes, marks: list) -> tuple[bytes, int, int]:
     """What is left of a text, the bytes removed, and in how many runs."""
     starts = np.zeros(len(data) + 1, np.int64)
-    for mark in marks:
-        first, run = divmod(mark["place"], 64)
-        bits = mark["bits"]
-        at = first + np.flatnonzero([bits >> i & 1 for i in range(run)])
-        starts[at] += 1
-        starts[at + LENGTH] -= 1
+    places, bits = (np.fromiter((m[k] for m in marks), np.int64, len(marks))[:, None] for k in ("place", "bits"))
+    nth = np.arange(RUN)
+    at = (places // 64 + nth)[(bits >> nth & 1 > 0) & (nth < places % 64)]  # each string lies in one segment: no place twice
+    starts[at] += 1
+    starts[at + LENGTH] -= 1
     gone = np.cumsum(starts)[:-1] > 0
     runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
