@@ -30,10 +30,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--strict", action="store_true", help="load_questions: fail on the first unreadable date or score")
     args = parser.parse_args(argv)
+    if args.strict and args.job != "load_questions":
+        parser.error("--strict is for load_questions")
 
     spark = SparkSession.builder.appName(f"tagscope-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = getattr(jobs, args.job)(spark, args.data_dir, **({"strict": True} if args.strict else {}))
     if args.out:
         writer = result.write.mode("overwrite").format(args.format)
         if args.format == "csv":

@@ -56,12 +56,13 @@ def tag_lists(tags: DataFrame, order_by: str | None = None) -> DataFrame:
 
 def questions_with_tags(questions: DataFrame, lists: DataFrame) -> DataFrame:
     """Every typed question with its tag list (empty when untagged): id, year, score, tags."""
-    joined = questions.select("id", "year", "score").join(
-        lists.withColumnRenamed("question_id", "id"), "id", "left"
-    )
-    return joined.select(
-        "id", "year", "score", F.coalesce("tags", F.array().cast("array<string>")).alias("tags")
-    )
+    return attach_tags(questions.select("id", "year", "score"), lists)
+
+
+def attach_tags(questions: DataFrame, lists: DataFrame) -> DataFrame:
+    """``questions`` with one more column, ``tags``: the tag list, empty when untagged."""
+    joined = questions.join(lists.withColumnRenamed("question_id", "id"), "id", "left")
+    return joined.withColumn("tags", F.coalesce("tags", F.array().cast("array<string>")))
 
 
 def untagged_questions(questions: DataFrame, tags: DataFrame) -> DataFrame:

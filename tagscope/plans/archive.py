@@ -2,6 +2,7 @@
 
 An archive folder holds ``questions.parquet``, ``question_tags.parquet``,
 ``term_lists.parquet`` and, for the vector jobs, ``embeddings.parquet``.
+A table may also be a CSV export, ``questions.csv`` and so on.
 :class:`Archive` reads them by name and applies the standard preparation, so
 every job starts from the same typed tables.
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagscope.operators.prepare import TYPED_COLUMNS, distinct_questions, load_question_tags, load_questions
 from tagscope.operators.words import title_words, tokenize_titles
-from tagscope.sources.tables import read_embeddings, read_question_tags, read_questions, read_term_lists
+from tagscope.sources.tables import path_exists, read_embeddings, read_question_tags, read_questions, read_term_lists
 
 
 class Archive:
@@ -29,7 +30,9 @@ class Archive:
         self.data_dir = data_dir.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+        """Where the table's Parquet data is, or its CSV export if there is only that."""
+        parquet, csv = (f"{self.data_dir}/{table}.{ending}" for ending in ("parquet", "csv"))
+        return csv if path_exists(self.spark, csv) and not path_exists(self.spark, parquet) else parquet
 
     @cached_property
     def raw_questions(self) -> DataFrame:
@@ -39,9 +42,9 @@ class Archive:
     def questions(self) -> DataFrame:
         return load_questions(self.raw_questions)
 
-    def questions_with(self, *columns: str) -> DataFrame:
+    def questions_with(self, *columns: str, strict: bool = False) -> DataFrame:
         """Typed questions with ``id`` and the given columns only, one row per id (hash de-duplicated)."""
-        return distinct_questions(self.raw_questions, columns or TYPED_COLUMNS[1:])
+        return distinct_questions(self.raw_questions, columns or TYPED_COLUMNS[1:], strict)
 
     @cached_property
     def tags(self) -> DataFrame:

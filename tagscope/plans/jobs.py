@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagscope.operators import embeddings, neighbours, prepare, profile, ranking, sketches, tags, trends, words
+from tagscope.operators import embeddings, languages, neighbours, prepare, profile, ranking, sketches, tags, trends, words
 from tagscope import streaming
 from tagscope.plans import sql, study
 from tagscope.plans.archive import Archive
@@ -23,9 +23,12 @@ RECENT_YEARS = (2013, 2014, 2015, 2016)
 
 # Loading -------------------------------------------------------------------
 
-def load_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the raw question records and write them as the questions table."""
-    typed = Archive(spark, data_dir).questions_with(*prepare.TYPED_COLUMNS)
+def load_questions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Type the raw question records and write them as the questions table.
+
+    With ``strict`` the job fails on the first unreadable creation date or score.
+    """
+    typed = Archive(spark, data_dir).questions_with(*prepare.TYPED_COLUMNS, strict=strict)
     return write_table(typed, fresh_path(spark, "questions"))
 
 
@@ -74,7 +77,7 @@ def questions_per_year_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions per hour of day within each of the years 2013 to 2016."""
-    return profile.hour_histogram(Archive(spark, data_dir).questions, RECENT_YEARS)
+    return profile.hour_histogram(Archive(spark, data_dir).questions_with("year", "hour"), RECENT_YEARS)
 
 
 def questions_in_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +251,12 @@ def questions_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(_with_tags(Archive(spark, data_dir)), fresh_path(spark, "questions_with_tags"))
 
 
+def load_tagged_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed question with all its columns and its tag list, from a Parquet or CSV archive."""
+    archive = Archive(spark, data_dir)
+    return tags.attach_tags(archive.questions_with(*prepare.TYPED_COLUMNS), tags.tag_lists(archive.tags))
+
+
 def untagged_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed questions without any non-null tag."""
     archive = Archive(spark, data_dir)
@@ -306,6 +315,18 @@ def tag_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_term_trends(_with_tags(archive), trends.collect_terms(archive.terms, "languages"))
 
 
+def keyword_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well language keywords in titles agree with the questions' tags."""
+    archive = Archive(spark, data_dir)
+    return languages.keyword_tag_agreement(archive.tokens, _with_tags(archive), archive.terms)
+
+
+def language_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many askers move between languages from one year to the next."""
+    archive = Archive(spark, data_dir)
+    return languages.language_migration(archive.questions_with("owner_user_id", "year"), _with_tags(archive), archive.terms)
+
+
 def title_words_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 most frequent title words among each tag's questions."""
     archive = Archive(spark, data_dir)

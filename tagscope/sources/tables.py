@@ -2,8 +2,8 @@
 
 Raw records are read by column name, never by position: the delivered files
 may order or add columns freely. Parquet is the default format; headed CSV
-(every column a string, Spark's CSV defaults, options passed through) is read
-the same way, and ids are then cast to bigint.
+(every column a string, options passed through) is read the same way, and ids
+are then cast to bigint.
 """
 
 from __future__ import annotations
@@ -34,11 +34,22 @@ TERM_COLUMNS: dict[str, tuple[str, tuple[str, ...]]] = {
 }
 
 
+#: How exports write fields: inner quotes doubled, line breaks inside quotes, NULL as an empty
+#: field and the empty text as "". The control characters only tell the last two apart.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\x01null\x01"}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def _load(spark: SparkSession, path: str, fmt: str | None, options: dict) -> DataFrame:
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        options = {"header": "true", **options}
+        options = CSV_OPTIONS | options
     return reader.options(**options).load(path)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tagscope.operators import prepare, profile, ranking, tags, trends, words
+from tagscope.operators import languages, prepare, profile, ranking, tags, trends, words
 from tagscope.plans import jobs
 from tests.oracle import assert_matches_sql
 
@@ -59,6 +59,8 @@ CASES = [
     (jobs.tag_score_summary, tags.TAG_SCORE_SUMMARY_SQL),
     (jobs.top_questions_per_tag, tags.TOP_QUESTIONS_PER_TAG_SQL),
     (jobs.tag_language_trends, tags.TAG_LANGUAGE_TRENDS_SQL),
+    (jobs.keyword_tag_agreement, languages.KEYWORD_TAG_AGREEMENT_SQL),
+    (jobs.language_migration, languages.LANGUAGE_MIGRATION_SQL),
     (jobs.title_words_by_tag, tags.TITLE_WORDS_BY_TAG_SQL),
     (jobs.tag_pair_lift, tags.TAG_PAIR_LIFT_SQL),
     (jobs.closed_share_by_year, profile.CLOSED_SHARE_BY_YEAR_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagscope.operators import prepare, tags
@@ -37,6 +38,24 @@ def test_csv_export_round_trip(spark, mid_dir):
     assert rows_of(tags.tag_lists(tags_back)) == rows_of(tags.tag_lists(tag_raw))
 
 
+def test_csv_archive(spark):
+    """Jobs read an archive of CSV files; the rows are made up to hold all that needs quoting."""
+    titles = ['a, "b"\nc', " outer ", "back\\slash\\", "", None, '"', "NA"]
+    folder = tempfile.mkdtemp(prefix="csv-archive-")
+    rows = [(t, str(i), "2014-01-01", i, None) for i, t in enumerate(titles)]
+    keep = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    spark.createDataFrame(rows, "Title string, Score string, CreationDate string, Id long, OwnerUserId long").withColumn("ClosedDate", F.lit("NA")).write.options(**keep).csv(f"{folder}/questions.csv")
+    spark.createDataFrame([(0, " b"), (0, "a"), (0, None), (0, "a"), (99, "x")], "Id long, Tag string").write.options(**keep).csv(f"{folder}/question_tags.csv")
+    got = jobs.load_tagged_questions(spark, folder).orderBy("id").collect()
+    assert [(r.title, r.score, r.year) for r in got] == [(t, float(i), 2014) for i, t in enumerate(titles)]
+    assert [r.tags for r in got] == [[" b", "a", "a"], *[[]] * 6]
+
+
+def test_strict_job_fails_on_unreadable_records(spark, odd_dir):
+    with pytest.raises(Exception, match="unreadable"):
+        jobs.load_questions(spark, odd_dir, strict=True)
+
+
 def test_run_sql_over_typed_views(spark, mid_dir):
     breadth = {r.year: (r.tags, r.tags_per_question) for r in sql.run_sql_on_questions(spark, mid_dir).collect()}
     carried = jobs.questions_with_tags(spark, mid_dir).where("size(tags) > 0").select("id", "year", F.explode(F.array_distinct("tags")).alias("tag"))
