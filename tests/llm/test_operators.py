@@ -50,6 +50,18 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.pseudonymize(docs.limit(0), "k").count() == 0
 
 
+def test_cards_next_to_other_numbers(spark):
+    """Made-up numbers around a well-known test card: it gets the same pseudonym as when it stands alone."""
+    card, plain = "4111 1111 1111 1111", "4111111111111111"
+    texts = [card, plain, f"{card} 12/27", f"{plain} 123", f"2 {plain}", f"1234 {card}", f"{card} {card} 7", f"{plain} 212-555-0123", f"7 {card} 10.1.2.3", "1 2 3 " * 5000]
+    out = [(r.text, r.n_replaced) for r in pseudonyms.pseudonymize(_docs(spark, texts), "k").orderBy("doc_id").collect()]
+    new, joined = out[0][0], out[1][0]
+    assert new != card and joined == new.replace(" ", "")
+    assert out[2:7] == [(f"{new} 12/27", 1), (f"{joined} 123", 1), (f"2 {joined}", 1), (f"1234 {new}", 1), (f"{new} {new} 7", 2)]
+    assert out[7][0].startswith(f"{joined} ") and "555-0123" not in out[7][0] and out[7][1] == 2
+    assert out[8][0].startswith(f"7 {new} ") and "10.1.2.3" not in out[8][0] and out[8][1] == 2
+
+
 def test_pseudonyms_are_one_to_one(spark):
     docs = spark.range(0, 3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("10.0."), F.floor(F.col("id") / 250), F.lit("."), F.col("id") % 250).alias("text"))
     assert pseudonyms.pseudonymize(docs, "k").select("text").distinct().count() == 3000
