@@ -37,10 +37,13 @@ CACHE = 1_000_000
 
 #: Signs and the letters that they stand in for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
-SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .*_-][^\W_]){3,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)[^\w\s]*?((?:[^\W_]|[@$!|+(€])(?:[ .*_-](?:[^\W_]|[@$!|+(€])){3,})(?!\w)")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-SIGNS = re.compile(r"[^\W\d_][\d@$!|+(€*._-]+[^\W_]|^[\d@$!|+(€]+[^\W\d_]")
+#: A word between signs that may be letters, too.
+EDGED = re.compile(r"([@$!|+(€]*)([^\W_](?:.*[^\W_])?)([@$!|+(€]*)", re.DOTALL)
+SIGNS = re.compile(r"[^\W\d_][\d@$!|+(€*._-]+[^\W_]|^[\d@$!|+(€]+[^\W\d_]|[^\W\d_][@$!|+(€]+$")
 TRIPLE = re.compile(r"([^\W\d_])\1\1")
+REPEATED = re.compile(r"(.)\1+", re.DOTALL)
 #: Longer words are codes and links, not disguised words.
 LONGEST = 24
 
@@ -77,14 +80,16 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
     return np.log((counts + 20 * pairs) / (counts.sum(2, keepdims=True) + 20))
 
 
-def read_disguised(word: str, model: np.ndarray) -> str:
-    """The likeliest plain reading of a disguised lower-case word."""
+def read_disguised(word: str, model: np.ndarray, spaced: bool = False) -> str:
+    """The likeliest plain reading of a disguised lower-case word; if ``spaced``, of a run of letters that may be several words."""
     best: dict[str, float] = {"": 0.0}
     for sign, run in groupby(word):
         n = len(list(run))
         letters = LOOKALIKES.get(sign, sign if sign.isalpha() else "")
         times = (n,) if n < 3 and sign.isalpha() else (1, 2)
         choices = [x * t for x in letters for t in times[: n]] or [""]
+        if spaced and best.keys() != {""}:
+            choices += [f" {c}" for c in choices if c]
         following: dict[str, float] = {}
         by_end: dict[str, tuple[float, str]] = {}
         for before, score in best.items():
@@ -104,23 +109,38 @@ def read_disguised(word: str, model: np.ndarray) -> str:
 
 def _disguised(word: str) -> bool:
     """Whether a word has signs among its letters or a letter three times in a row; codes, mostly digits, are not words."""
-    if len(word) > LONGEST or 5 * sum(map(str.isdigit, word)) > 3 * len(word):
+    short = REPEATED.sub(r"\1", word)
+    if len(short) > LONGEST or 5 * sum(map(str.isdigit, word)) > 3 * len(word):
         return False
     return bool(TRIPLE.search(word)) or not word.isalpha() and bool(SIGNS.search(word))
 
 
-def restore_words(text: str, model: np.ndarray, known: dict[str, str]) -> set[str]:
+def _readings(word: str, model: np.ndarray) -> set[str]:
+    """What a word may say: signs at its edges can be punctuation or letters."""
+    plain = EDGES.sub("", word)
+    found = {read_disguised(plain, model) if _disguised(plain) else plain}
+    if plain != word and (m := EDGED.search(word)) and (m[1] or m[3]):
+        starts = [0, *(i for i in range(1, len(m[1]) + 1) if m[1][i - 1 : i] != m[1][i : i + 1])][-LONGEST:]
+        whole = {m[1][i:] + plain + end for i in starts for end in {"", m[3]}} - {plain}
+        found |= {read_disguised(w, model) for w in whole if _disguised(w)}
+    return found
+
+
+def restore_words(text: str, model: np.ndarray, known: dict[str, set[str]]) -> set[str]:
     """The distinct lower-case words of a text, disguised ones restored. ``known``: words restored before."""
     text = text.lower()
     words = set(text.split())
+    split: set[str] = set()
     for m in SPACED.finditer(text):
-        words.add(re.sub(r"[\W_]", "", m[0]))
+        run = m[1][::2]
+        words.add(run)
+        if not run.isdigit():
+            split.update(read_disguised(run, model, spaced=True).split())
     if len(known) > CACHE:
         known.clear()
     for word in [w for w in words if w not in known]:
-        plain = EDGES.sub("", word)
-        known[word] = read_disguised(plain, model) if _disguised(plain) else plain
-    return {known[w] for w in words}
+        known[word] = _readings(word, model)
+    return split.union(*[known[w] for w in words])
 
 
 def _marks(word: str) -> list[str]:
@@ -155,7 +175,7 @@ def learn(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[dict[s
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         uses: tuple[Counter, Counter] = Counter(), Counter()
-        known: dict[str, str] = {}
+        known: dict[str, set[str]] = {}
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 uses[toxic].update({m for w in restore_words(text, model, known) for m in _marks(w)})

@@ -149,6 +149,19 @@ def test_toxicity_reads_disguised_words(spark):
     assert all(0 <= got[i] < 0.3 for i in range(601, 607))
 
 
+def test_disguises_at_edges_in_runs_and_by_repetition(spark):
+    """Made-up insults, each disguised in a way that hides its edges."""
+    plain = ["that is a stupid man", "you are an asshole and a moron", "what a day it is", "some stupid people"] * 50
+    model = toxicity.letter_model(toxicity.count_letters(_docs(spark, plain)))
+
+    def read(text):
+        return toxicity.restore_words(text, model, {})
+
+    assert "stupid" in read("$tupid") and "asshole" in read("(@sshole)") and "stupid" in read("stupid!")
+    assert read("a s t u p i d man") >= {"a", "stupid", "man"} and "moron" in read("you m o r o n, yes")
+    assert "stupid" in read("s" * 9 + "t" * 9 + "upi" + "d" * 20)
+
+
 def test_quality_verdicts(spark):
     good = [f"{_words(120)}." for _ in range(80)]
     shouting = [" ".join(f"{w.upper()}XX!!" for w in _words(100).split()) for _ in range(12)]
