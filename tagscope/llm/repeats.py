@@ -12,6 +12,10 @@ suffixes that are smaller than their successors are sorted directly; scanning
 the buckets of the first bytes in order puts all others into their places.
 Neighbours with 50 bytes in common are equal strings, and the smallest document
 id among them tells what the others repeat.
+
+A frequent phrase in ever new surroundings gives its key a new segment each
+time. Keys with many segments are not sorted in one place: their strings are
+spread over all tasks by a hash of their own 50 bytes.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.llm.columns import texts
@@ -33,6 +37,8 @@ LENGTH, KEY = 50, 20
 RUN = 60
 #: Bytes that are hashed or sorted at once; single texts and keys may be longer.
 TOGETHER = 1_000_000
+#: Segments of one key that are sorted together at most.
+MANY = 10_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(int(STEP), -1, 2**64))
 
@@ -177,6 +183,22 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield solve(pd.concat(held))
 
 
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A 128-bit hash of every 50-byte string of each segment."""
+    for batch in batches:
+        rows = [(name, owner, i, xxhash.xxh3_128_digest(segment[i : i + LENGTH])) for name, owner, segment in batch.itertuples(index=False) for i in range(len(segment) - LENGTH + 1)]
+        yield pd.DataFrame(rows, columns=["name", "owner", "nth", "string"])
+
+
+def _spread(segments: DataFrame) -> DataFrame:
+    """What ``_compare`` finds, by grouping single strings, so that no task needs all segments of a key."""
+    owned = stored(segments.groupBy("name").agg(F.min("doc_id").alias("owner"), F.first("segment").alias("segment")), "owned")
+    strings = stored(owned.mapInPandas(_strings, "name bigint, owner bigint, nth int, string binary"), "strings")
+    first = strings.groupBy("string").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).filter("first < last")
+    hit = strings.join(first, "string").filter("first < owner").groupBy("name").agg(F.expr("bit_or(shiftleft(1L, nth))").alias("bits"))
+    return owned.join(hit, "name", "left").select("name", "owner", F.coalesce("bits", F.lit(0)).cast("long").alias("bits"))
+
+
 def _removed(data: bytes, marks: list) -> tuple[bytes, int, int]:
     """What is left of a text, the bytes removed, and in how many runs."""
     starts = np.zeros(len(data) + 1, np.int64)
@@ -209,13 +231,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     n = partitions(docs.sparkSession)
     own = texts(docs)
-    by_key = Window.partitionBy("key")
     segments = own.mapInPandas(_segments, "key bigint, doc_id bigint, place bigint")
-    shared = segments.withColumn("low", F.min("doc_id").over(by_key)).withColumn("high", F.max("doc_id").over(by_key)).filter("low <> high")
+    several = segments.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low <> high")
+    shared = segments.join(stored(several.select("key"), "shared-keys"), "key")
     places = stored(shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places")), "places")
     cut = stored(own.join(places, "doc_id").mapInPandas(_cut, "key bigint, name bigint, segment binary, doc_id bigint, place bigint"), "segments")
-    distinct = cut.filter("segment is not null").select("key", "name", "segment", "doc_id").repartition(n, "key").sortWithinPartitions("key")
-    found = stored(distinct.mapInPandas(_compare, "name bigint, owner bigint, bits bigint"), "repeats")
+    distinct = cut.filter("segment is not null").select("key", "name", "segment", "doc_id")
+    frequent = stored(distinct.groupBy("key").count().filter(F.col("count") > MANY).select("key"), "frequent-keys")
+    if frequent.isEmpty():
+        few, many = distinct, None
+    else:  # at most one key for MANY segments, so every task can know them
+        few, many = (distinct.join(F.broadcast(frequent), "key", how) for how in ("left_anti", "left_semi"))
+    found = few.repartition(n, "key").sortWithinPartitions("key").mapInPandas(_compare, "name bigint, owner bigint, bits bigint")
+    found = stored(found if many is None else found.union(_spread(many)), "repeats")
     # A segment's first owner repeats what others had before; all later documents repeat the whole segment.
     marked = cut.select("name", "doc_id", "place").join(found, "name").withColumn("bits", F.expr("if(doc_id > owner, -1L, bits)")).filter("bits <> 0")
     marks = marked.groupBy("doc_id").agg(F.collect_list(F.struct("place", "bits")).alias("marks"))

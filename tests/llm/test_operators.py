@@ -122,6 +122,19 @@ def test_suffix_order_and_repeats(spark):
     assert repeats.remove_repeats(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_frequent_phrase_in_new_surroundings(spark, monkeypatch):
+    """Keys with many segments give the same result when their strings are spread."""
+    phrase, longer = _words(6), _words(14)
+    texts = [f"{_words(12)} {phrase if i % 3 else longer} {_words(12)}" for i in range(60)] + ODD
+    docs = _docs(spark, texts)
+    whole = sorted(repeats.remove_repeats(docs).collect())
+    spread = []
+    monkeypatch.setattr(repeats, "_spread", lambda rows, f=repeats._spread: spread.append(rows.groupBy("key").count().count()) or f(rows))
+    monkeypatch.setattr(repeats, "MANY", 5)
+    assert sorted(repeats.remove_repeats(docs).collect()) == whole
+    assert spread[0] > 0 and sum(r.n_removed > 0 for r in whole) >= 19
+
+
 def test_contamination_with_short_and_long_items(spark):
     item = _words(30)
     words = item.split()
