@@ -9,7 +9,8 @@ whether the corpus has thousands of words or billions.
 
 The network is trained in numpy by backpropagation truncated to short windows.
 Every task trains on its own part of the texts from common weights, and the
-weights are averaged after each round. For scoring, documents run side by side
+weights are averaged after each round. Each text is learned from as a whole, in
+one of the rounds. For scoring, documents run side by side
 through long lanes; the state is carried from window to window, so a document
 is scored as a whole, whatever its length.
 
@@ -26,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,8 @@ CLASSES = OWN + STARTS + 1
 FREQUENT = 100_000
 #: Texts side by side and steps in a window, in training and in scoring.
 TRAIN_LANES, TRAIN_STEPS, LANES, STEPS = 32, 16, 512, 32
-#: Rounds of training, and the part of each training text that is learned from over all rounds.
-ROUNDS, SHARE = 3, 8
+#: Rounds of training, over which the training texts are dealt.
+ROUNDS = 3
 RATE = 0.01
 #: Distinct words that a counting task holds.
 HELD = 500_000
@@ -241,6 +243,23 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary({r["word"]: r["uses"] for r in frequent}, own, starts, np.log10(n + 0.1 * (v + 1)), np.log(chances).astype(np.float32))
 
 
+def learn(training: DataFrame, shared: Broadcast[Vocabulary], weights: np.ndarray, k: int) -> DataFrame:
+    """Each task's weights times its tokens, and its tokens, after round ``k``; every text has its turn in one round."""
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        flat, n = weights, 0
+        for batch in batches:
+            parts = [shared.value.classes(words(text)) for text in batch["text"]]
+            if parts:
+                flat = train(flat, parts)
+                n += sum(map(len, parts))
+        if n:
+            yield pd.DataFrame({"place": np.arange(len(flat)), "weight": flat.astype(float) * n, "n": float(n)})
+
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == k
+    return training.filter(turn).select("text").mapInPandas(work, "place int, weight double, n double")
+
+
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """One row a document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -259,25 +278,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     weights = first_weights(known.prior)
     for k in range(ROUNDS):
-
-        def learn(batches: Iterator[pd.DataFrame], flat: np.ndarray = weights, k: int = k) -> Iterator[pd.DataFrame]:
-            n = 0
-            for batch in batches:
-                parts = []
-                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                    # Another stretch of each text in every round; together they are a SHARE-th of it.
-                    size = len(text) // (SHARE * ROUNDS) + 100
-                    at = (int(doc_id) * 7919 + k * len(text) // ROUNDS) % max(1, len(text) - size)
-                    tokens = words(text[at : at + size])
-                    parts.append(shared.value.classes(tokens[at > 0 : None if at + size >= len(text) else -2]))
-                parts = [p for p in parts if len(p)]
-                if parts:
-                    flat = train(flat, parts)
-                    n += sum(map(len, parts))
-            if n:
-                yield pd.DataFrame({"place": np.arange(len(flat)), "weight": flat.astype(float) * n, "n": float(n)})
-
-        learned = training.mapInPandas(learn, "place int, weight double, n double").groupBy("place").agg((F.sum("weight") / F.sum("n")).alias("weight"))
+        learned = learn(training, shared, weights, k).groupBy("place").agg((F.sum("weight") / F.sum("n")).alias("weight"))
         rows = learned.toPandas()  # one number a weight
         if len(rows):
             weights = np.zeros_like(weights)

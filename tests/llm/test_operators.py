@@ -102,6 +102,15 @@ def test_likelihoods_of_held_out_texts_beat_word_frequencies(spark):
     assert language_model.score(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_every_token_is_learned_from(spark):
+    texts = [_words(n) for n in (1, 30, 2000, 5000)] * 5
+    counts = spark.createDataFrame([(w, 1) for w in WORDS], "word string, uses bigint")
+    known = language_model.vocabulary(counts)
+    shared, flat = spark.sparkContext.broadcast(known), language_model.first_weights(known.prior)
+    rounds = [language_model.learn(_docs(spark, texts), shared, flat, k) for k in range(language_model.ROUNDS)]
+    assert sum(r.filter("place = 0").agg(F.sum("n")).first()[0] or 0 for r in rounds) == sum(len(language_model.words(t)) for t in texts)
+
+
 def test_suffix_order_and_repeats(spark):
     rng = np.random.default_rng(1)
     for letters in (1, 2, 5):
