@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.llm import decontamination, language_model, near_duplicates, packing, pseudonyms, quality, repeats, secrets, token_files, toxicity
+from tagscope.llm import decontamination, language_model, near_duplicates, packing, phrases, pseudonyms, quality, repeated_words, repeats, secrets, token_files, toxicity
 from tagscope.sources import fresh_path
 
 
@@ -99,3 +99,13 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats passages of earlier ones, and a digest of what is left."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 20-word windows that came earlier, and a digest of what is left."""
+    return repeated_words.remove_repeated_words(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
