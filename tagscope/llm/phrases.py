@@ -1,7 +1,7 @@
 """Collocations: phrases of two to five words that the corpus uses as one.
 
-Frequent phrases are found by partitioning. The corpus is mined in shards, each
-completely, with a support lowered to the shard's share of its language: a
+Frequent phrases are found by partitioning. Each language is mined in shards, each
+completely, with a support lowered to the shard's share of the language: a
 phrase that is frequent overall reaches that share in one shard at least. In a
 shard, a longer phrase is counted only where both its shorter ends are frequent
 there. What the shards report is added up; with what each silent shard could
@@ -27,8 +27,8 @@ from tagscope.llm.columns import texts
 from tagscope.llm.storage import stored
 
 LONGEST = 5
-#: Bytes of text in a shard.
-SHARD = 32_000_000
+#: Bytes of text in a shard, about, and at most.
+SHARD, MOST = 32_000_000, 64_000_000
 #: Bits of the filter that tells the second pass what to count, as a power of two. Its size doesn't grow with the corpus.
 FILTER = 27
 STEP = 0x9E3779B97F4A7C15
@@ -47,8 +47,7 @@ class Shard:
 
     def __init__(self, lang: str, parts: list[bytes]) -> None:
         numbers = _Numbers({b".": 0})
-        tokens = b".".join(parts).replace(b".", b" . ").split()
-        self.words = np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens))
+        self.words = np.concatenate([np.fromiter(map(numbers.__getitem__, (part + b".").replace(b".", b" . ").split()), np.int32) for part in parts])
         self.names = list(numbers)
         self._hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.names), np.uint64, len(self.names))
         self._salt = np.uint64(xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass")))
@@ -110,7 +109,7 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, int, Sh
         for lang, total, text in zip(batch["lang"], batch["total"].tolist(), batch["text"], strict=True):
             totals[lang] = total
             for part in _cut(text):
-                if size + len(part) > SHARD:
+                if size + len(part) > MOST:
                     yield from release()
                     size = 0
                 held.setdefault(lang, []).append(part)
@@ -124,8 +123,11 @@ def frequent_phrases(docs: DataFrame, support: int = 100) -> DataFrame:
     The row with the empty phrase tells how many words the language has.
     """
     own = texts(docs.withColumn("lang", F.coalesce(F.col("lang").cast("string"), F.lit("und"))), "lang")
-    sizes = own.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("total"))
-    own = own.join(sizes, "lang").select("lang", "total", "text")
+    # Each language lies in as few shards as hold it, all alike, so that the support in a shard stays high.
+    sizes = own.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("total")).withColumn("shards", F.greatest(F.lit(1), F.round(F.col("total") / SHARD)).cast("int"))
+    sizes = stored(sizes.withColumn("end", F.sum("shards").over(Window.orderBy("lang"))), "language-sizes")  # a row a language
+    shard = F.col("end") - 1 - F.pmod(F.xxhash64("doc_id"), "shards")
+    own = own.join(sizes, "lang").repartitionById(int(sizes.agg(F.max("end")).first()[0] or 1), shard.cast("int")).select("lang", "total", "text")
 
     def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, total, size, shard in _shards(batches):
