@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.operators.neighbours import cosine_top_k
+from tagscope.sources.sinks import write_table
 
 DEFAULTS = {
     "vector_size": 100,
@@ -100,3 +101,25 @@ def all_neighbours(vectors: DataFrame, k: int = 10, key: str = "word") -> DataFr
     """The ``k`` nearest other terms of every vocabulary term: key, rank, neighbour, similarity."""
     found = cosine_top_k(vectors, vectors, k, key, key, "vector", True)
     return found.select(F.col("qid").alias(key), "rank", F.col("cid").alias("neighbour"), "similarity")
+
+
+def save_vectors(titles: DataFrame, tags: DataFrame, path: str) -> DataFrame:
+    """Write both models' vectors (word, vector and tag, vector) as one table: word, vector, model (``titles`` or ``tags``)."""
+    named = titles.select("word", "vector", F.lit("titles").alias("model")).union(tags.select("tag", "vector", F.lit("tags")))
+    return write_table(named, path, partition_by=["model"])
+
+
+def look_up_words(saved: DataFrame, words: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` nearest words of each word, in every saved model that knows it: model, word, rank, neighbour, similarity.
+
+    ``saved`` is what :func:`save_vectors` wrote; nothing is trained. ``words``
+    has a column ``word``: lower-cased for titles, as given for tags. Ties go to
+    the first word in code-point order. Unknown words give no rows.
+    """
+    found = []
+    for model, asked in (("titles", F.lower("word")), ("tags", F.col("word"))):
+        vectors = saved.where(F.col("model") == model).select("word", "vector")
+        queries = vectors.join(words.select(asked.alias("word")).distinct(), "word", "left_semi")
+        near = cosine_top_k(queries, vectors, k, "word", "word", "vector", True)
+        found.append(near.select(F.lit(model).alias("model"), F.col("qid").alias("word"), "rank", F.col("cid").alias("neighbour"), "similarity"))
+    return found[0].union(found[1])

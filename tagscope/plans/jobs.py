@@ -10,9 +10,12 @@ instead of recomputing the chain.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagscope.operators import embeddings, languages, neighbours, prepare, profile, ranking, sketches, tags, trends, words
+from tagscope.operators import embeddings, languages, neighbours, prepare, profile, ranking, related, sketches, suggestions, tag_tree as trees, tags, topics, trends, words
 from tagscope import streaming
 from tagscope.plans import sql, study
 from tagscope.plans.archive import Archive
@@ -333,6 +336,24 @@ def title_words_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.title_words_by_tag(archive.words("id"), archive.tags, 5)
 
 
+def tag_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag with its parent, root and depth in the trees from broad to special tags."""
+    return trees.tag_tree(Archive(spark, data_dir).tags)
+
+
+def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five tags for each question without any, learned from the titles of all others."""
+    archive = Archive(spark, data_dir)
+    tokens = write_table(archive.tokens, fresh_path(spark, "tokens"))
+    untagged = tokens.join(tags.untagged_questions(tokens, archive.tags).select("id"), "id", "left_semi")
+    return suggestions.suggest_tags(untagged, archive.tags, suggestions.tag_weights(tokens, archive.tags), 5)
+
+
+def related_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five questions with the most similar titles for each question."""
+    return related.related_questions(Archive(spark, data_dir).tokens, 5, 0.5)
+
+
 # Embeddings ------------------------------------------------------------------
 
 def title_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,6 +393,35 @@ def all_tag_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.all_neighbours(tag_vectors(spark, data_dir), 10, key="tag")
 
 
+def save_word_vectors(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Train both embeddings once and save their vectors; returns the folder that ``look_up_saved_words`` reads."""
+    path = path or fresh_path(spark, "saved_vectors")
+    embeddings.save_vectors(title_word_vectors(spark, data_dir), tag_vectors(spark, data_dir), path)
+    return path
+
+
+def look_up_saved_words(spark: SparkSession, data_dir: str, vectors: str | None = None, chosen: Iterable[str] | None = None) -> DataFrame:
+    """The ten nearest words of each chosen word in the saved title and tag vectors.
+
+    ``vectors`` is a folder that ``save_word_vectors`` wrote; with it, nothing is
+    trained. Without it, both models are trained and saved first. The words
+    default to all terms of the archive's keyword lists.
+    """
+    saved = spark.read.parquet(vectors or save_word_vectors(spark, data_dir))
+    if chosen is None:
+        asked = Archive(spark, data_dir).terms.select(F.col("term").alias("word"))
+    else:
+        asked = spark.createDataFrame([(w,) for w in chosen], "word string")
+    return embeddings.look_up_words(saved, asked, 10)
+
+
+def title_topics(spark: SparkSession, data_dir: str, count: int = 10, seed: int = 42) -> DataFrame:
+    """The ten most probable words of each topic of the question titles."""
+    archive = Archive(spark, data_dir)
+    tokens = write_table(archive.tokens, fresh_path(spark, "tokens"))
+    return topics.title_topics(tokens, words.title_vocabulary(archive.words("id")), count, seed=seed)
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ten nearest stored vectors of every valid stored vector."""
     return neighbours.embedding_neighbours(Archive(spark, data_dir).embeddings, 10)
@@ -424,7 +474,7 @@ _TYPED_SCHEMA = "id bigint, owner_user_id bigint, title string, score double, ye
 
 def _run_counts(spark: SparkSession, counts: DataFrame, name: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
     table, checkpoint = fresh_path(spark, name), fresh_path(spark, f"{name}_checkpoint")
-    streaming.write_count_updates(counts, table, checkpoint).awaitTermination()
+    streaming.write_count_updates(counts, table, checkpoint, keys).awaitTermination()
     return streaming.read_current_counts(spark, table, keys, values, schema)
 
 

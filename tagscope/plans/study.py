@@ -25,11 +25,13 @@ def full_analysis_run(
     data_dir: str,
     out_dir: str | None = None,
     seed: int = 42,
-    word2vec_partitions: int = 1,
+    word2vec_partitions: int | None = None,
 ) -> DataFrame:
     """Run every step over the archive in ``data_dir`` and write each result under ``out_dir``.
 
-    Returns a manifest: one row per written result with its name, path and row count.
+    ``word2vec_partitions`` tasks train each embedding, by default as many as
+    the session runs at once. Returns a manifest: one row per written result
+    with its name, path and row count.
     """
     out_dir = (out_dir or fresh_path(spark, "study")).rstrip("/")
     archive = Archive(spark, data_dir)

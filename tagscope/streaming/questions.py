@@ -10,10 +10,13 @@ Loading
 
 Running counts
     Aggregates run in ``update`` mode: each micro-batch emits only the counts
-    that changed. ``write_count_updates`` appends them to a count table
-    partitioned by micro-batch id, overwriting that one partition, so a batch
-    replayed after a failure rewrites the same files instead of adding
-    duplicates. ``read_current_counts`` reads the latest value per key.
+    that changed. ``write_count_updates`` writes them to a folder of the
+    micro-batch's own, so a batch replayed after a failure rewrites the same
+    files instead of adding duplicates. Every few batches it also writes a
+    snapshot of all current counts, made from the snapshot before and the
+    batches since. ``read_current_counts`` reads the latest snapshot and what
+    came after it, however long the stream has run. Older folders are never
+    read again and never deleted here; remove them by a storage rule.
     Counting state lives in the state store (point
     ``spark.sql.streaming.stateStore.providerClass`` at the RocksDB provider
     for large key sets), and de-duplication state grows with the number of
@@ -23,6 +26,7 @@ Running counts
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagscope.operators.prepare import load_questions
 from tagscope.operators.words import title_words
-from tagscope.sources.tables import QUESTION_COLUMNS, TAG_COLUMNS, select_by_name
+from tagscope.sources.tables import CSV_OPTIONS, QUESTION_COLUMNS, TAG_COLUMNS, select_by_name
 
 RAW_QUESTION_SCHEMA = ", ".join(f"{name} {dtype}" for name, (dtype, _) in QUESTION_COLUMNS.items())
 RAW_TAG_SCHEMA = ", ".join(f"{name} {dtype}" for name, (dtype, _) in TAG_COLUMNS.items())
@@ -47,23 +51,29 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, fmt: str = "parquet", max_files_per_trigger: int | None = None, **options) -> DataFrame:
-    """Stream the files arriving under ``path`` (a folder, a glob or one file) with a fixed schema."""
+def read_stream(spark: SparkSession, path: str, schema: str, fmt: str | None = None, max_files_per_trigger: int | None = None, **options) -> DataFrame:
+    """Stream the files arriving under ``path`` (a folder, a glob or one file).
+
+    Parquet has a fixed schema. For CSV, which is assumed where the path ends in
+    ``.csv``, the files there already tell the columns, all read as text.
+    """
+    fmt = fmt or ("csv" if path.lower().rstrip("/").endswith(".csv") else "parquet")
+    if fmt == "csv":
+        options = CSV_OPTIONS | options
+        schema = spark.read.options(**options).csv(path).schema
     path = _stream_path(spark, path)
     reader = spark.readStream.format(fmt).schema(schema)
-    if fmt == "csv":
-        options = {"header": "true", **options}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return reader.options(**options).load(path)
 
 
-def raw_question_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def raw_question_stream(spark: SparkSession, path: str, fmt: str | None = None, **options) -> DataFrame:
     """Arriving raw question records, read by column name."""
     return select_by_name(read_stream(spark, path, RAW_QUESTION_SCHEMA, fmt, **options), QUESTION_COLUMNS, lenient=("owner_user_id",))
 
 
-def raw_tag_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def raw_tag_stream(spark: SparkSession, path: str, fmt: str | None = None, **options) -> DataFrame:
     """Arriving raw tag assignments, read by column name."""
     return select_by_name(read_stream(spark, path, RAW_TAG_SCHEMA, fmt, **options), TAG_COLUMNS)
 
@@ -96,13 +106,20 @@ def write_count_updates(
     counts: DataFrame,
     table_path: str,
     checkpoint_path: str,
+    keys: Iterable[str],
     available_now: bool = True,
     interval: str | None = None,
+    snapshot_every: int = 20,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, appending each batch's changed rows to a count table."""
+    """Run a streaming aggregate in update mode, keeping its current rows, one for each of ``keys``, as a count table."""
+    keys = list(keys)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table_path}/batches/{batch_id}")
+        if batch_id % snapshot_every == snapshot_every - 1:
+            # Only earlier snapshots count, so a replayed batch writes the same snapshot again.
+            current = _current_counts(batch.sparkSession, table_path, keys, batch.columns, batch_id)
+            current.write.mode("overwrite").parquet(f"{table_path}/snapshots/{batch_id}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -112,17 +129,32 @@ def write_count_updates(
     return _trigger(writer, available_now, interval).start()
 
 
+def _complete(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the completely written tables in ``folder``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(status.getPath().getParent().getName()) for status in found or [])
+
+
+def _current_counts(spark: SparkSession, table_path: str, keys: list[str], columns: list[str], before: int | None = None) -> DataFrame | None:
+    """The latest row of each key from the last snapshot (older than ``before``) and the batches after it; None without any."""
+    snapshot = max((n for n in _complete(spark, f"{table_path}/snapshots") if before is None or n < before), default=-1)
+    parts = [(n, f"{table_path}/batches/{n}") for n in _complete(spark, f"{table_path}/batches") if n > snapshot]
+    if snapshot >= 0:
+        parts.append((-1, f"{table_path}/snapshots/{snapshot}"))
+    if not parts:
+        return None
+    values = [c for c in columns if c not in keys]
+    log = reduce(DataFrame.union, [spark.read.parquet(path).select(*columns, F.lit(n).alias("nth")) for n, path in parts])
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "nth").alias("v"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"v.{c}").alias(c) for c in columns])
+
+
 def read_current_counts(spark: SparkSession, table_path: str, keys: Iterable[str], values: Iterable[str], schema: str) -> DataFrame:
     """The latest value of every key in a count table written by ``write_count_updates``."""
-    keys, values = list(keys), list(values)
-    try:
-        log = spark.read.parquet(table_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    keys = list(keys)
+    current = _current_counts(spark, table_path, keys, [*keys, *values])
+    return spark.createDataFrame([], schema) if current is None else current
 
 
 def typed_question_stream(raw: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as f
 
 from tagscope import streaming
 from tagscope.operators import prepare, profile, tags, trends, words
@@ -50,8 +53,12 @@ def test_loading_resumes_without_losing_or_repeating_rows(spark, mid_dir, arriva
     assert rows_of(loaded.select(*prepare.TYPED_COLUMNS)) == rows_of(batch.select(*prepare.TYPED_COLUMNS))
 
 
+KEYS = {"hours": ["year", "hour"], "words": ["word"], "terms": ["year", "term"], "tags": ["tag"]}
+
+
 def _run_counts(spark, build, landing, table, checkpoint):
-    streaming.write_count_updates(build(landing), table, checkpoint).awaitTermination()
+    keys = KEYS[os.path.basename(table)]
+    streaming.write_count_updates(build(landing), table, checkpoint, keys, snapshot_every=2).awaitTermination()
 
 
 def test_running_counts_resume_without_double_counting(spark, mid_dir, arrivals):
@@ -100,3 +107,42 @@ def test_running_counts_resume_without_double_counting(spark, mid_dir, arrivals)
 
     tag_rows = streaming.read_current_counts(spark, os.path.join(work, "tags"), ["tag"], ["uses"], "tag string, uses bigint")
     assert rows_of(tag_rows) == rows_of(tags.tag_vocabulary(raw_tags, 1))
+
+
+def test_snapshots_replace_earlier_batches(spark):
+    """Stopped after every arrival and resumed: reading needs the last snapshot and later batches only, and a batch may run again."""
+    work = tempfile.mkdtemp(prefix="stream-snapshots-")
+    landing, table, checkpoint = (os.path.join(work, d) for d in ("landing", "tags", "checkpoint"))
+    os.makedirs(landing)
+
+    def arrive(n: int) -> dict[str, int]:
+        _land(landing, f"part-{n}.parquet", pa.table({"question_id": pa.array([n, n], pa.int64()), "tag": ["all", f"tag{n % 3}"]}))
+        counts = streaming.tag_counts(streaming.raw_tag_stream(spark, landing))
+        streaming.write_count_updates(counts, table, checkpoint, ["tag"], snapshot_every=3).awaitTermination()
+        return current()
+
+    def current() -> dict[str, int]:
+        return {r.tag: r.uses for r in streaming.read_current_counts(spark, table, ["tag"], ["uses"], "tag string, uses bigint").collect()}
+
+    for n in range(6):
+        assert arrive(n) == Counter(["all"] * (n + 1) + [f"tag{i % 3}" for i in range(n + 1)])
+    assert sorted(os.listdir(os.path.join(table, "snapshots"))) == ["2", "5"]
+    # As if the stream had died once batch 5 was written: it runs again and writes its snapshot anew.
+    for name in ("5", ".5.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    assert arrive(6) == Counter(["all"] * 7 + [f"tag{i % 3}" for i in range(7)])
+    read = streaming.read_current_counts(spark, table, ["tag"], ["uses"], "tag string, uses bigint").inputFiles()
+    assert not [f for f in read if any(f"/batches/{n}/" in f for n in range(6))]
+
+
+def test_streams_read_csv_exports(spark, mid_dir):
+    work = tempfile.mkdtemp(prefix="stream-csv-")
+    raw = spark.read.parquet(os.path.join(mid_dir, "questions.parquet")).limit(500)
+    path = os.path.join(work, "questions.csv")
+    raw.selectExpr("id Id", "owner_user_id OwnerUserId", "creation_date CreationDate", "closed_date ClosedDate", "score Score", "title Title").write.options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    table = os.path.join(work, "table")
+    streaming.load_question_stream(streaming.raw_question_stream(spark, path), table, os.path.join(work, "checkpoint")).awaitTermination()
+    expected = prepare.load_questions(spark.read.options(header=True, escape='"', multiLine=True).csv(path).select(
+        *[f.col(a).cast(t).alias(b) for a, b, t in (("Id", "id", "long"), ("OwnerUserId", "owner_user_id", "long"), ("CreationDate", "creation_date", "string"), ("ClosedDate", "closed_date", "string"), ("Score", "score", "string"), ("Title", "title", "string"))]))
+    assert spark.read.parquet(table).count() == expected.count() > 400
