@@ -16,8 +16,10 @@ from functools import cache
 
 import numpy as np
 
-#: Pieces that a worker keeps; beyond, it starts its cache anew.
-CACHE = 1_000_000
+#: Bytes of pieces and ids that a worker keeps, about; beyond, it starts its cache anew.
+CACHE = 200_000_000
+#: Characters of the longest piece that is kept. Text without spaces is one piece and hardly ever comes again.
+LONGEST = 64
 #: Characters that are cut into pieces at once.
 AT_ONCE = 1_000_000
 #: New pieces that are encoded as one text, with separators between them.
@@ -37,6 +39,7 @@ class Encoder:
         self._model.encode_special_tokens = True  # their names in a text are ordinary text
         self._first: dict[str, bytes] = {}  # pieces that begin a text
         self._later: dict[str, bytes] = {}  # pieces after a space
+        self.held = 0
         # A separator that makes one id of its own between words: a line break, or a control character where white space is dropped.
         self._between, self._mark = next((sep, ids[1]) for sep in ("\n", " \x01") if len(ids := self._ids(f"a{sep} a")) == 3)
 
@@ -57,13 +60,23 @@ class Encoder:
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         cut = [CUT.split(t) if UNEVEN.search(t) else t.split(" ") for t in texts]
-        if len(self._later) > CACHE:
+        if self.held > CACHE:
             self._later.clear()
             self._first.clear()
-        self._first |= {p: np.array(self._ids(p), "<u4").tobytes() for p in {pieces[0] for pieces in cut} if p not in self._first}
-        self._learn(p for p in set().union(*[pieces[1:] for pieces in cut]) if p not in self._later)
-        later = self._later.__getitem__
-        return [self._first[pieces[0]] + b"".join(map(later, pieces[1:])) for pieces in cut]
+            self.held = 0
+        first = {pieces[0] for pieces in cut} - self._first.keys()
+        self._first |= {p: np.array(self._ids(p), "<u4").tobytes() for p in first}
+        later = set().union(*[pieces[1:] for pieces in cut]) - self._later.keys()
+        self._learn(later)
+        found = self._later.__getitem__
+        out = [self._first[pieces[0]] + b"".join(map(found, pieces[1:])) for pieces in cut]
+        for new, known in ((first, self._first), (later, self._later)):
+            for p in new:
+                if len(p) > LONGEST:
+                    del known[p]
+                else:
+                    self.held += 200 + len(p) + len(known[p])  # with what Python needs for each
+        return out
 
     def _learn(self, new: Iterable[str]) -> None:
         odd, simple = [], []
