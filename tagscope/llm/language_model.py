@@ -9,7 +9,7 @@ whether the corpus has thousands of words or billions.
 
 The network is trained in numpy by backpropagation truncated to short windows.
 Every task trains on its own part of the texts from common weights, and the
-weights are averaged after each round. Each text is learned from as a whole, in
+weights are averaged after each round. All of each text is learned from, in
 one of the rounds. For scoring, documents run side by side
 through long lanes; the state is carried from window to window, so a document
 is scored as a whole, whatever its length.
@@ -40,7 +40,11 @@ CLASSES = OWN + STARTS + 1
 #: Words whose counts every worker holds.
 FREQUENT = 100_000
 #: Texts side by side and steps in a window, in training and in scoring.
-TRAIN_LANES, TRAIN_STEPS, LANES, STEPS = 32, 16, 512, 32
+TRAIN_LANES, TRAIN_STEPS, LANES, STEPS = 128, 16, 512, 32
+#: Tokens in a stretch of training text. Long texts are learned from in several, side by side.
+STRETCH = 1_000
+#: Tokens that are scored together, so that long texts run side by side.
+TOGETHER = 2_000_000
 #: Rounds of training, over which the training texts are dealt.
 ROUNDS = 3
 RATE = 0.01
@@ -69,7 +73,7 @@ class Vocabulary:
 
     def classes(self, tokens: list[str]) -> np.ndarray:
         own, starts = self.own, self.starts
-        return np.array([own[w] if w in own else starts.get(w[:2], CLASSES - 1) for w in tokens], np.int64)
+        return np.array([own[w] if w in own else starts.get(w[:2], CLASSES - 1) for w in tokens], np.int16)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -111,28 +115,24 @@ def run(w: dict[str, np.ndarray], before: np.ndarray, fresh: np.ndarray, state:
     return out, kept
 
 
-def log_chances(w: dict[str, np.ndarray], states: np.ndarray) -> np.ndarray:
-    """Log chance of every class after each state."""
-    logits = states @ w["v"] + w["c"]
-    logits -= logits.max(-1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(-1, keepdims=True))
-
-
 def gradient(w: dict[str, np.ndarray], before: np.ndarray, now: np.ndarray, fresh: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """(gradient of the mean loss, last state, mean loss) over one window; errors go back to its start and no further."""
     states, kept = run(w, before, fresh, state)
-    chances = log_chances(w, states)
-    n = max(1, real.sum())
-    loss = -float((np.take_along_axis(chances, now[..., None], 2)[..., 0] * real).sum() / n)
-    error = np.exp(chances)
-    np.put_along_axis(error, now[..., None], np.take_along_axis(error, now[..., None], 2) - 1, 2)
-    error *= real[..., None] / n
+    n = max(1, int(real.sum()))
+    error = (states.reshape(-1, UNITS) @ w["v"] + w["c"]).reshape(*now.shape, CLASSES)
+    error -= error.max(-1, keepdims=True)
+    np.exp(error, out=error)
+    error /= error.sum(-1, keepdims=True)
+    right = np.take_along_axis(error, now[..., None], 2)
+    loss = -float((np.log(np.maximum(right[..., 0], 1e-30)) * real).sum() / n)
+    np.put_along_axis(error, now[..., None], right - 1, 2)
+    error *= (real / n).astype(error.dtype)[..., None]
     flat = np.zeros(sum(v.size for v in w.values()), np.float32)
     g = unpack(flat)
     g["v"][:] = states.reshape(-1, UNITS).T @ error.reshape(-1, CLASSES)
     g["c"][:] = error.sum((0, 1))
     into, later = np.empty((*before.shape, 3 * UNITS), np.float32), np.zeros_like(state)
-    from_output = error @ w["v"].T
+    from_output = (error.reshape(-1, CLASSES) @ w["v"].T).reshape(states.shape)
     for t in reversed(range(len(before))):
         old, z, r, new, s = kept[t]
         d = from_output[t] + later
@@ -142,7 +142,10 @@ def gradient(w: dict[str, np.ndarray], before: np.ndarray, now: np.ndarray, fres
         back = np.concatenate((dz, dr, dn * r), 1)
         g["u"][:] += old.T @ back
         later = (d * z + back @ w["u"].T) * ~fresh[t][:, None]
-    g["x"][:] = np.eye(CLASSES, dtype=np.float32)[before.ravel()].T @ into.reshape(-1, 3 * UNITS)
+    order = np.argsort(before, axis=None, kind="stable")
+    used = before.ravel()[order]
+    starts = np.flatnonzero(np.diff(used, prepend=-1))
+    g["x"][used[starts]] = np.add.reduceat(into.reshape(-1, 3 * UNITS)[order], starts)
     g["b"][:] = into.sum((0, 1))
     return flat, states[-1], loss
 
@@ -164,7 +167,7 @@ class Lanes:
         lengths = np.array([len(parts[i]) for i in inside], np.int64)
         self.loads = sizes[order]
         self._starts = np.cumsum(self.loads) - self.loads
-        self._now = np.concatenate([parts[i] for i in inside]) if inside else np.zeros(0, np.int64)
+        self._now = np.concatenate([parts[i] for i in inside]) if inside else np.zeros(0, np.int16)
         self._fresh = np.zeros(len(self._now), bool)
         self._fresh[np.cumsum(lengths) - lengths] = True
         self._before = np.where(self._fresh, 0, np.roll(self._now, 1))
@@ -190,7 +193,9 @@ def train(flat: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
         g *= min(1, 1 / max(float(np.sqrt((g * g).sum())), 1e-9))
         mean += 0.1 * (g - mean)
         square += 0.01 * (g * g - square)
-        flat -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        # Near the end few lanes still run. They count for what they are, or the weights would bend to the longest texts.
+        rate = RATE * now.shape[1] / TRAIN_LANES
+        flat -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return flat
 
 
@@ -203,9 +208,10 @@ def score_classes(flat: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
         before, now, fresh, which = dealt.window(t, STEPS)
         states, _ = run(w, before, fresh, state[: now.shape[1]])
         state = states[-1]
-        logits = states @ w["v"] + w["c"]
-        most = logits.max(-1, keepdims=True)
-        chances = (np.take_along_axis(logits, now[..., None], 2) - most)[..., 0] - np.log(np.exp(logits - most).sum(-1))
+        logits = (states.reshape(-1, UNITS) @ w["v"] + w["c"]).reshape(*now.shape, CLASSES)
+        logits -= logits.max(-1, keepdims=True)
+        right = np.take_along_axis(logits, now[..., None], 2)[..., 0]
+        chances = right - np.log(np.exp(logits, out=logits).sum(-1))
         total += np.bincount(which[which >= 0], chances[which >= 0], len(parts))
     return total / np.log(10)
 
@@ -249,7 +255,8 @@ def learn(training: DataFrame, shared: Broadcast[Vocabulary], weights: np.ndarra
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         flat, n = weights, 0
         for batch in batches:
-            parts = [shared.value.classes(words(text)) for text in batch["text"]]
+            read = [shared.value.classes(words(text)) for text in batch["text"]]
+            parts = [t[i : i + STRETCH] for t in read for i in range(0, len(t), STRETCH)]
             if parts:
                 flat = train(flat, parts)
                 n += sum(map(len, parts))
@@ -286,21 +293,33 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v = shared.value
+        rows: list[pd.DataFrame] = []
+        classes: list[np.ndarray] = []
+
+        def scored() -> pd.DataFrame:
+            out = pd.concat(rows)
+            out["classes"] += score_classes(weights, classes)
+            return out
+
         for batch in batches:
-            for i in range(0, len(batch), 2000):
-                part = batch.iloc[i : i + 2000]
-                tokens = [words(t) for t in part["text"]]
-                classes = [v.classes(t) for t in tokens]
-                found = [[v.uses.get(w, 0) for w in t] for t in tokens]
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"],
-                    "held_out": part["held_out"],
-                    "n_tokens": [len(t) for t in tokens],
-                    "common": [sum(map(bool, f)) for f in found],
-                    "uses": [float(np.log10(np.array([n for n in f if n], float) + 0.1).sum()) for f in found],
-                    "classes": score_classes(weights, classes) - [v.shares[c].sum() for c in classes],
-                    "rare": [[w for w, n in zip(t, f, strict=True) if not n] for t, f in zip(tokens, found, strict=True)],
-                })
+            tokens = [words(t) for t in batch["text"]]
+            own = [v.classes(t) for t in tokens]
+            found = [[v.uses.get(w, 0) for w in t] for t in tokens]
+            rows.append(pd.DataFrame({
+                "doc_id": batch["doc_id"],
+                "held_out": batch["held_out"],
+                "n_tokens": [len(t) for t in tokens],
+                "common": [sum(map(bool, f)) for f in found],
+                "uses": [float(np.log10(np.array([n for n in f if n], float) + 0.1).sum()) for f in found],
+                "classes": [-float(v.shares[c].sum()) for c in own],
+                "rare": [[w for w, n in zip(t, f, strict=True) if not n] for t, f in zip(tokens, found, strict=True)],
+            }))
+            classes += own
+            if sum(map(len, classes)) > TOGETHER:
+                yield scored()
+                rows, classes = [], []
+        if rows:
+            yield scored()
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, common bigint, uses double, classes double, rare array<string>"
     rated = stored(texts(docs.withColumn("held_out", held_out), "held_out").mapInPandas(rate, schema), "rated")

@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagscope.llm import decontamination, language_model, near_duplicates, packing, pseudonyms, quality, repeats, secrets, token_files, toxicity
+from tagscope.llm import (
+    decontamination,
+    exchange,
+    hard_negatives,
+    language_model,
+    near_duplicates,
+    packing,
+    phrases,
+    pseudonyms,
+    quality,
+    repeated_words,
+    repeats,
+    secrets,
+    token_files,
+    toxicity,
+)
 from tagscope.llm.tokens import Encoder
 from tagscope.sources import fresh_path
 
@@ -102,6 +120,14 @@ def test_likelihoods_of_held_out_texts_beat_word_frequencies(spark):
     assert language_model.score(docs.limit(0), F.lit(False)).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_model_beats_word_frequencies_on_held_out_documents(spark, request, folder):
+    docs = spark.read.parquet(f"{request.getfixturevalue(folder)}/documents.parquet")
+    scored = language_model.score(docs, F.crc32(F.col("doc_id").cast("string")) % 10 == 0).filter("held_out")
+    score, base, tokens = scored.agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert score / tokens > base / tokens + 0.2
+
+
 def test_every_token_is_learned_from(spark):
     texts = [_words(n) for n in (1, 30, 2000, 5000)] * 5
     counts = spark.createDataFrame([(w, 1) for w in WORDS], "word string, uses bigint")
@@ -265,3 +291,99 @@ def test_near_duplicates_against_all_pairs(spark):
     got = sorted(near_duplicates.group(_docs(spark, texts), 85).collect())
     assert [(r.n_shingles, r.component_id, r.kept) for r in got] == [(len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group, strict=True))]
     assert near_duplicates.group(_docs(spark, texts).limit(0)).count() == 0
+
+
+def test_encoder_keeps_no_long_pieces():
+    """Made-up texts without spaces, each a single piece: ids equal the tokenizer's own, and nothing of them stays in memory."""
+    from tokenizers import Tokenizer
+
+    rng = random.Random(2)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x4F00)) for _ in range(300)) + " end of it" for _ in range(300)] + ["a b  c", "", " x", "x" * 70 + " " + "y" * 70]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder, plain = Encoder(_tokenizer(name)), Tokenizer.from_file(_tokenizer(name))
+        for _ in range(2):
+            got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)]
+            assert got == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+        assert 0 < encoder.held < 5_000
+
+
+@pytest.mark.parametrize("size", [None, 2_000])
+def test_repeated_words_are_removed(spark, monkeypatch, size):
+    """Against plain recomputation, in one slice and in many."""
+    if size:
+        monkeypatch.setattr(exchange, "BUNDLE", size)
+        monkeypatch.setattr(exchange, "SLICE", size)
+    passage = _words(45)
+    texts = [f"{_words(30)} {passage}\t{_words(9)}", passage, f"{_words(5)} {passage.upper()}", f"{passage} {_words(3)} {passage}", *ODD, *[f"{_words(8)} {passage}" for _ in range(30)]]
+    first: dict[str, tuple] = {}
+    got = sorted(repeated_words.remove_repeated_words(_docs(spark, texts)).collect())
+    assert len(got) == len(texts)
+    for r in got:
+        words = (texts[r.doc_id] or "").split()
+        gone = [False] * len(words)
+        for i in range(len(words) - 19):
+            if first.setdefault(" ".join(words[i : i + 20]), (r.doc_id, i)) != (r.doc_id, i):
+                gone[i : i + 20] = [True] * 20
+        assert (r.n_words, r.n_removed, r.kept) == (len(words), sum(gone), " ".join(w for w, g in zip(words, gone) if not g)), r.doc_id
+    assert repeated_words.remove_repeated_words(_docs(spark, texts).limit(0)).count() == 0
+
+
+def _collocations(rows, support, top):
+    """All phrases of up to five words counted one by one."""
+    uses, n = defaultdict(Counter), Counter()
+    for lang, text in rows:
+        lang = lang or "und"
+        for piece in re.split("[.,;:!?\n-\r]", (text or "").lower()):
+            words = piece.split()
+            n[lang] += len(words)
+            uses[lang].update(" ".join(words[i : i + k]) for k in range(1, 6) for i in range(len(words) - k + 1))
+    out = []
+    for lang, c in uses.items():
+        found = {p: a for p, a in c.items() if a >= support and " " in p}
+        inside = {" ".join(w[i : i + k]) for p, a in found.items() for w in [p.split()] for k in range(2, len(w)) for i in range(len(w) - k + 1) if c[" ".join(w[i : i + k])] <= a}
+        scored = []
+        for p in found.keys() - inside:
+            w = p.split()
+            score, k = min((1000 * c[p] * n[lang] // (c[" ".join(w[:k])] * c[" ".join(w[k:])]), k) for k in range(1, len(w)))
+            scored.append((-score, -c[p], p, c[" ".join(w[:k])], c[" ".join(w[k:])]))
+        out += [(lang, i, p, -a, left, right, n[lang], -s) for i, (s, a, p, left, right) in enumerate(sorted(scored)[:top], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("shard", [None, 3_000])
+def test_collocations(spark, monkeypatch, shard):
+    """Against plain counting, with whole languages in one shard and with more shards than the support."""
+    if shard:
+        monkeypatch.setattr(phrases, "SHARD", shard)
+        monkeypatch.setattr(phrases, "MOST", 2 * shard)
+    rng = random.Random(4)
+    common = ["New York", "new york city, hall", "to be or not to be", "a a a a"]
+    texts = [" ".join(rng.choice([*common, *WORDS[:60], ".", "is;"]) for _ in range(rng.randrange(60))) for _ in range(400)] + ODD
+    rows = [(i, rng.choice(["en", "en", "de", None]), t, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, phrase string")
+    got = sorted(tuple(r) for r in phrases.collocations(docs, support=4, top=30).collect())
+    assert got == _collocations([r[1:3] for r in rows], 4, 30) and len(got) > 60
+    assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("groups", [None, (8, 50)])
+def test_hard_negatives(spark, monkeypatch, groups):
+    """Against all scores, with ties, repeated vectors, odd rows and several groups."""
+    if groups:
+        monkeypatch.setattr(hard_negatives, "ANCHORS", groups[0])
+        monkeypatch.setattr(hard_negatives, "ROWS", groups[1])
+    rng = random.Random(6)
+    rows = [(i, [rng.choice([-0.5, 0.0, 0.25, 0.3, 1.0]) for _ in range(6)], i % 3) for i in range(300)] + [(i, [0.5] * 6, i % 2) for i in range(300, 420)]
+    odd = [(500, None, 1), (505, [0.5] * 6, None), (510, [0.1, None], 1), (515, [float("nan")] * 6, 1), (520, [float("inf")], 1), (525, [0.0] * 6, 1), (530, [1.0, 1.0], 1), (535, [], 2)]
+    df = spark.createDataFrame([(*r, "x") for r in rows + odd], "vec_id long, embedding array<double>, label int, score string")
+    got = sorted(tuple(r) for r in hard_negatives.mine(df, F.col("vec_id") % 5 == 0).collect())
+    usable = [(i, [math.floor(256 * x) for x in v], label) for i, v, label in rows + odd[5:]]
+    expected = []
+    for i, v, label in usable:
+        if i % 5 == 0:
+            ranked = sorted((-sum(a * b for a, b in zip(v, w)), j, other) for j, w, other in usable)
+            for p, j, _ in [r for r in ranked if r[2] == label and r[1] != i][:5]:
+                hard = [r for r in ranked if r[2] != label and 80 * -p <= 100 * -r[0] <= 100 * -p][:5]
+                expected += [(i, j, n, r[1], -p, -r[0]) for n, r in enumerate(hard, 1)]
+    assert got == sorted(expected) and len(got) > 500
+    assert hard_negatives.mine(df.limit(0), F.col("vec_id") % 5 == 0).count() == 0
