@@ -65,15 +65,24 @@ def words(text: str) -> list[str]:
 class Vocabulary:
     """What every worker knows of the corpus. All of bounded size."""
 
-    uses: dict[str, int]  # of the frequent words
-    own: dict[str, int]  # classes of words
+    places: dict[str, int]  # of the frequent words in what follows
+    uses: np.ndarray  # log10 of their uses, as they count for a word's share
+    own: np.ndarray  # their classes
     starts: dict[str, int]  # classes of beginnings
     shares: np.ndarray  # log10 of what a class's word counts are divided by
     prior: np.ndarray  # log chance of each class
 
+    def look_up(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(place among the frequent words, or -1; class) of each token."""
+        get, starts = self.places.get, self.starts
+        places = np.array([get(w, -1) for w in tokens], np.int32)
+        classes = self.own[places]
+        rare = np.flatnonzero(places < 0)
+        classes[rare] = [starts.get(tokens[i][:2], CLASSES - 1) for i in rare.tolist()]
+        return places, classes
+
     def classes(self, tokens: list[str]) -> np.ndarray:
-        own, starts = self.own, self.starts
-        return np.array([own[w] if w in own else starts.get(w[:2], CLASSES - 1) for w in tokens], np.int16)
+        return self.look_up(tokens)[1]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -246,7 +255,9 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     every = counts.agg(F.sum("uses"), F.count("*")).first()
     n[-1], v[-1] = (every[0] or 0) - n.sum(), every[1] - v.sum()
     chances = (n + 0.1 * (v + 1)) / (n + 0.1 * (v + 1)).sum()
-    return Vocabulary({r["word"]: r["uses"] for r in frequent}, own, starts, np.log10(n + 0.1 * (v + 1)), np.log(chances).astype(np.float32))
+    uses = np.log10(np.array([r["uses"] for r in frequent] or [0], float) + 0.1)
+    classes = np.array([own[w] if w in own else starts.get(w[:2], CLASSES - 1) for w in (r["word"] for r in frequent)] or [0], np.int16)
+    return Vocabulary({r["word"]: i for i, r in enumerate(frequent)}, uses, classes, starts, np.log10(n + 0.1 * (v + 1)), np.log(chances).astype(np.float32))
 
 
 def learn(training: DataFrame, shared: Broadcast[Vocabulary], weights: np.ndarray, k: int) -> DataFrame:
@@ -303,16 +314,15 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
         for batch in batches:
             tokens = [words(t) for t in batch["text"]]
-            own = [v.classes(t) for t in tokens]
-            found = [[v.uses.get(w, 0) for w in t] for t in tokens]
+            found, own = zip(*map(v.look_up, tokens), strict=True) if tokens else ((), ())
             rows.append(pd.DataFrame({
                 "doc_id": batch["doc_id"],
                 "held_out": batch["held_out"],
                 "n_tokens": [len(t) for t in tokens],
-                "common": [sum(map(bool, f)) for f in found],
-                "uses": [float(np.log10(np.array([n for n in f if n], float) + 0.1).sum()) for f in found],
+                "common": [np.count_nonzero(f >= 0) for f in found],
+                "uses": [float(v.uses[f[f >= 0]].sum()) for f in found],
                 "classes": [-float(v.shares[c].sum()) for c in own],
-                "rare": [[w for w, n in zip(t, f, strict=True) if not n] for t, f in zip(tokens, found, strict=True)],
+                "rare": [[t[i] for i in np.flatnonzero(f < 0).tolist()] for t, f in zip(tokens, found, strict=True)],
             }))
             classes += own
             if sum(map(len, classes)) > TOGETHER:
