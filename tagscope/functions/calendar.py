@@ -72,3 +72,12 @@ def creation_parts(text: Column | str) -> Column:
         fields.getField("hour").alias("hour"),
         fields.getField("day").alias("day"),
     )
+
+
+def written_time(text: Column | str) -> Column:
+    """The date and time of a creation instant as written (``timestamp_ntz``), without its offset.
+
+    A bare date is midnight; NULL where :func:`creation_parts` finds no instant.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(creation_parts(text).getField("valid"), F.left(F.btrim(text, F.lit(_BLANKS)), F.lit(19)).try_cast("timestamp_ntz"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagscope.operators.prepare import TYPED_QUESTIONS_SQL
-from tagscope.operators.trends import TREND_YEARS, complete_term_counts, rank_terms
+from tagscope.operators.trends import TREND_YEARS, Terms, complete_term_counts, known_terms, rank_terms, term_table
 from tagscope.operators.words import TITLE_TOKENS_SQL, top_k, top_k_per_group
 
 
@@ -187,17 +187,17 @@ def top_questions_per_tag(with_tags: DataFrame) -> DataFrame:
     )
 
 
-def tag_term_trends(with_tags: DataFrame, terms: list[tuple[str, int]], years: Iterable[int] = TREND_YEARS) -> DataFrame:
+def tag_term_trends(with_tags: DataFrame, terms: Terms, years: Iterable[int] = TREND_YEARS) -> DataFrame:
     """Questions per year carrying a tag equal to each term, zeros included: year, term, questions, rank."""
     years = [int(y) for y in years]
-    names = [t for t, _ in terms]
+    table = term_table(with_tags.sparkSession, terms)
     hits = (
         _question_tags(with_tags.where(F.col("year").isin(years)))
-        .where(F.col("tag").isin(names))
-        .groupBy("year", F.col("tag").alias("term"))
+        .join(known_terms(table).withColumnRenamed("word", "tag"), "tag")
+        .groupBy("year", "term")
         .agg(_count("occurrences"))
     )
-    counts = complete_term_counts(hits, terms, years).withColumnRenamed("occurrences", "questions")
+    counts = complete_term_counts(hits, table, years).withColumnRenamed("occurrences", "questions")
     return rank_terms(counts, value="questions").select("year", "term", "questions", "rank")
 
 

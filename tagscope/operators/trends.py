@@ -5,11 +5,11 @@ A term matches a token only when it is exactly equal to it (``java?`` is not
 a plain ``groupBy`` would omit, so counts are left-joined onto a grid of
 (period, term) built from the requested periods and the term list.
 
-The term list is a small, fixed parameter table. It is collected once, behind
-a size check, and inlined as literals: the word filter then compiles to a
-hash-set lookup in the scan stage and the grid is generated with ``explode``
-instead of a join. The per-(year, term) counts are two-phase aggregates, so
-the shuffle carries at most one row per term, year and task.
+Yearly trends join the term table, whatever its length; Spark broadcasts it
+while it is small. Callers may also pass a plain list of (term, position). The
+per-(year, term) counts are two-phase aggregates, so the shuffle carries at
+most one row per term, year and task. Monthly trends and streams take their
+few keywords as literals, collected once behind a size check.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tagscope.operators.words import TITLE_TOKENS_SQL
 
 TREND_YEARS = tuple(range(2008, 2017))
 MAX_TERMS = 100_000
+#: A table with term and position, or such pairs.
+Terms = DataFrame | list[tuple[str, int]]
 
 
 def collect_terms(terms: DataFrame, list_name: str, max_terms: int = MAX_TERMS) -> list[tuple[str, int]]:
@@ -38,40 +40,49 @@ def collect_terms(terms: DataFrame, list_name: str, max_terms: int = MAX_TERMS)
     return sorted(((r["term"], int(r["position"])) for r in rows), key=lambda tp: tp[1])
 
 
-def _term_structs(terms: list[tuple[str, int]]):
-    return F.array(*[F.struct(F.lit(t).alias("term"), F.lit(p).alias("position")) for t, p in terms])
+def listed_terms(terms: DataFrame, list_name: str) -> DataFrame:
+    """One keyword list as a table: term, position."""
+    return terms.where(F.col("list_name") == list_name).select("term", "position")
 
 
-def _term_grid(periods: DataFrame, terms: list[tuple[str, int]]) -> DataFrame:
-    """Every row of ``periods`` paired with every term: period columns, term, position."""
-    cols = periods.columns
-    return periods.select(*cols, F.explode(_term_structs(terms)).alias("t")).select(
-        *cols, "t.term", "t.position"
-    )
+def term_table(spark, terms: Terms) -> DataFrame:
+    """Terms as a table, also those given as a list."""
+    return terms if isinstance(terms, DataFrame) else spark.range(1).select(F.inline(_term_structs(terms)))
+
+
+def known_terms(table: DataFrame) -> DataFrame:
+    """The terms once each, to be joined with words."""
+    return table.select(F.col("term").alias("word"), "term").distinct()
+
+
+def _term_structs(terms: list[tuple[str, int]]):
+    return F.array(*[F.struct(F.lit(t).alias("term"), F.lit(p).alias("position")) for t, p in terms])
 
 
-def _years(spark, years: Iterable[int]) -> DataFrame:
-    return spark.range(1).select(F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"))
+def _term_grid(table: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Every year paired with every term: year, term, position."""
+    return table.select(F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"), "term", "position")
 
 
-def term_counts(words: DataFrame, terms: list[tuple[str, int]], years: Iterable[int] = TREND_YEARS) -> DataFrame:
+def term_counts(words: DataFrame, terms: Terms, years: Iterable[int] = TREND_YEARS) -> DataFrame:
     """Occurrences of every term in every requested year, zeros included: year, term, position, occurrences."""
     years = [int(y) for y in years]
-    names = [t for t, _ in terms]
+    table = term_table(words.sparkSession, terms)
     hits = (
-        words.where(F.col("year").isin(years) & F.col("word").isin(names))
-        .groupBy("year", F.col("word").alias("term"))
+        words.where(F.col("year").isin(years))
+        .join(known_terms(table), "word")
+        .groupBy("year", "term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    return complete_term_counts(hits, terms, years)
+    return complete_term_counts(hits, table, years)
 
 
-def complete_term_counts(hits: DataFrame, terms: list[tuple[str, int]], years: Iterable[int] = TREND_YEARS) -> DataFrame:
+def complete_term_counts(hits: DataFrame, terms: Terms, years: Iterable[int] = TREND_YEARS) -> DataFrame:
     """Spread (year, term, occurrences) counts onto every requested year and term, zeros included.
 
     Columns: year, term, position, occurrences.
     """
-    grid = _term_grid(_years(hits.sparkSession, years), terms)
+    grid = _term_grid(term_table(hits.sparkSession, terms), years)
     return grid.join(hits.select("year", "term", "occurrences"), ["year", "term"], "left").select(
         "year", "term", "position", F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences")
     )
@@ -83,7 +94,7 @@ def rank_terms(counts: DataFrame, value: str = "occurrences", by: str = "year")
     return counts.withColumn("rank", F.row_number().over(window).cast("int"))
 
 
-def term_trends(words: DataFrame, terms: list[tuple[str, int]], years: Iterable[int] = TREND_YEARS) -> DataFrame:
+def term_trends(words: DataFrame, terms: Terms, years: Iterable[int] = TREND_YEARS) -> DataFrame:
     """Counts and ranks of a term list per year, zeros included: year, term, occurrences, rank."""
     ranked = rank_terms(term_counts(words, terms, years))
     return ranked.select("year", "term", "occurrences", "rank")
@@ -130,7 +141,7 @@ def monthly_term_counts(questions: DataFrame, terms: list[tuple[str, int]]) -> D
     )
 
 
-def rising_terms(words: DataFrame, terms: list[tuple[str, int]], years: Iterable[int] = range(2009, 2017)) -> DataFrame:
+def rising_terms(words: DataFrame, terms: Terms, years: Iterable[int] = range(2009, 2017)) -> DataFrame:
     """Year-over-year change of each term's count: year, term, occurrences, previous, change."""
     years = sorted(int(y) for y in years)
     span = list(range(years[0] - 1, years[-1] + 1))
@@ -144,16 +155,17 @@ def rising_terms(words: DataFrame, terms: list[tuple[str, int]], years: Iterable
     )
 
 
-def term_share_by_year(words: DataFrame, terms: list[tuple[str, int]], years: Iterable[int] = TREND_YEARS) -> DataFrame:
+def term_share_by_year(words: DataFrame, terms: Terms, years: Iterable[int] = TREND_YEARS) -> DataFrame:
     """Each term's yearly count as a share of the year's tokens: year, term, occurrences, tokens, share."""
     years = [int(y) for y in years]
-    names = [t for t, _ in terms]
+    table = term_table(words.sparkSession, terms)
     # One pass over the words: every token lands in its term's row or in the
     # year's NULL-term row; each year then becomes one row with its token total
     # and a term -> count map, joined once onto the (year, term) grid.
     per_year = (
         words.where(F.col("year").isin(years))
-        .groupBy("year", F.when(F.col("word").isin(names), F.col("word")).alias("term"))
+        .join(known_terms(table), "word", "left")
+        .groupBy("year", "term")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("year")
         .agg(
@@ -161,7 +173,7 @@ def term_share_by_year(words: DataFrame, terms: list[tuple[str, int]], years: It
             F.map_from_entries(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "n")))).alias("hits"),
         )
     )
-    grid = _term_grid(_years(words.sparkSession, years), terms)
+    grid = _term_grid(table, years)
     joined = grid.join(per_year, "year", "left").select(
         "year",
         "term",

@@ -15,8 +15,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.operators import embeddings, languages, neighbours, prepare, profile, ranking, related, sketches, suggestions, tag_tree as trees, tags, topics, trends, words
+from tagscope.operators import bursts, embeddings, languages, neighbours, prepare, profile, ranking, related, sessions, sketches, suggestions, tag_tree as trees, tags, topics, trends, words
 from tagscope import streaming
+from tagscope.functions.calendar import written_time
 from tagscope.plans import sql, study
 from tagscope.plans.archive import Archive
 from tagscope.sources.sinks import fresh_path, write_table
@@ -191,7 +192,7 @@ def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trends(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     archive = Archive(spark, data_dir)
-    return trends.term_trends(archive.words(), trends.collect_terms(archive.terms, list_name))
+    return trends.term_trends(archive.words(), trends.listed_terms(archive.terms, list_name))
 
 
 def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,13 +220,24 @@ def monthly_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def rising_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of each language keyword's count, 2009 to 2016."""
     archive = Archive(spark, data_dir)
-    return trends.rising_terms(archive.words(), trends.collect_terms(archive.terms, "languages"), range(2009, 2017))
+    return trends.rising_terms(archive.words(), trends.listed_terms(archive.terms, "languages"), range(2009, 2017))
 
 
 def term_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language keyword's yearly count as a share of that year's title tokens."""
     archive = Archive(spark, data_dir)
-    return trends.term_share_by_year(archive.words(), trends.collect_terms(archive.terms, "languages"))
+    return trends.term_share_by_year(archive.words(), trends.listed_terms(archive.terms, "languages"))
+
+
+def keyword_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which title words were suddenly used far more than usual."""
+    return bursts.keyword_bursts(Archive(spark, data_dir).words("year", "month"))
+
+
+def owner_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asker's questions in sessions, at most a day from one question to the next."""
+    raw = Archive(spark, data_dir).raw_questions
+    return sessions.owner_sessions(raw.select("id", "owner_user_id", written_time("creation_date").alias("asked")).distinct())
 
 
 # Tags ----------------------------------------------------------------------
@@ -315,7 +327,7 @@ def top_questions_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions per year tagged with each language keyword, zeros included."""
     archive = Archive(spark, data_dir)
-    return tags.tag_term_trends(_with_tags(archive), trends.collect_terms(archive.terms, "languages"))
+    return tags.tag_term_trends(_with_tags(archive), trends.listed_terms(archive.terms, "languages"))
 
 
 def keyword_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

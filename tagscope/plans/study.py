@@ -59,8 +59,8 @@ def full_analysis_run(
     save("hour_histogram", profile.hour_histogram(questions, RECENT_YEARS))
     save("word_frequency", words.word_frequency(occurrences, 20))
     save("yearly_token_totals", words.yearly_token_totals(occurrences, trends.TREND_YEARS))
-    save("language_trends", trends.term_trends(occurrences, trends.collect_terms(terms, "languages")))
-    save("editor_trends", trends.term_trends(occurrences, trends.collect_terms(terms, "editors")))
+    save("language_trends", trends.term_trends(occurrences, trends.listed_terms(terms, "languages")))
+    save("editor_trends", trends.term_trends(occurrences, trends.listed_terms(terms, "editors")))
     save("tag_popularity", tags.tag_popularity(question_tags, 20))
     lists = save("tag_lists", tags.tag_lists(question_tags))
 
