@@ -17,7 +17,7 @@ from functools import cache
 import numpy as np
 
 #: Bytes of pieces and ids that a worker keeps, about; beyond, it starts its cache anew.
-CACHE = 200_000_000
+CACHE = 120_000_000
 #: Characters of the longest piece that is kept. Text without spaces is one piece and hardly ever comes again.
 LONGEST = 64
 #: Characters that are cut into pieces at once.
