@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.operators import bursts, embeddings, languages, neighbours, prepare, profile, ranking, related, sessions, sketches, suggestions, tag_tree as trees, tags, topics, trends, words
+from tagscope.operators import bursts, communities, embeddings, languages, neighbours, prepare, profile, ranking, related, sessions, sketches, suggestions, tag_tree as trees, tags, title_phrases as phrases, topics, trends, words
 from tagscope import streaming
 from tagscope.functions.calendar import written_time
 from tagscope.plans import sql, study
@@ -353,6 +353,16 @@ def tag_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.tag_tree(Archive(spark, data_dir).tags)
 
 
+def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag with the community of tags that it is used with."""
+    return communities.tag_communities(Archive(spark, data_dir).tags)
+
+
+def title_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often title words that belong together occur in each year; titles with phrases as single terms are written on the way."""
+    return phrases.phrases_per_year(phrases.join_phrases(Archive(spark, data_dir).tokens))
+
+
 def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five tags for each question without any, learned from the titles of all others."""
     archive = Archive(spark, data_dir)
