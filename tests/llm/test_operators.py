@@ -184,6 +184,52 @@ def test_contamination_with_short_and_long_items(spark):
     assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def _contamination(texts, items):
+    """For each text: words, hit words and items, by comparing every window with every place."""
+    split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    windows = defaultdict(set)
+    for item, text in items:
+        words = split.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+        for i in range(max(len(words) - 12, min(len(words), 1))):
+            windows[tuple(words[i : i + 13])].add(item)
+    sizes = {len(w) for w in windows}
+    for text in texts:
+        words = split.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+        hit, found = set(), set()
+        for size in sizes:
+            for i in range(len(words) - size + 1):
+                if tuple(words[i : i + size]) in windows:
+                    hit.update(range(i, i + size))
+                    found |= windows[tuple(words[i : i + size])]
+        yield len(words), len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("sent", [True, False])
+def test_contamination_equals_comparing_all_windows(spark, monkeypatch, sent):
+    if not sent:
+        monkeypatch.setattr(decontamination, "BROADCAST_CHARS", -1)
+    rng = random.Random(8)
+    items = [(f"i{n}", " ".join(rng.choice("abC") for _ in range(rng.choice([0, 1, 2, 5, 12, 13, 14, 30, 70])))) for n in range(40)] + [("none", None), ("i1", "a-b c")]
+    items = [(i, t) for i, t in items if len((t or "").split()) != 1]
+    texts = [*ODD]
+    for _ in range(60):
+        own = " ".join(rng.choice("abcdefg") for _ in range(rng.randrange(30)))
+        passage = (rng.choice(items)[1] or "").split()
+        at = rng.randrange(len(passage) + 1)
+        texts.append(f"{own}, {' '.join(passage[at : at + rng.randrange(40)])}. {own}")
+    found = decontamination.scan(_docs(spark, texts), spark.createDataFrame(items, "item_id string, text string"))
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()}
+    assert got == dict(enumerate(_contamination(texts, items)))
+
+
+def test_contamination_by_a_very_long_item(spark):
+    """An item of 100,000 words, met whole and in part."""
+    words = [f"w{RNG.randrange(5000)}" for _ in range(100_000)]
+    texts = [" ".join(words), " ".join(["x", *words[500:520], "y"]), " ".join(words[500:512])]
+    found = decontamination.scan(_docs(spark, texts), spark.createDataFrame([("long", " ".join(words))], "item_id string, text string"))
+    assert [(r.n_words, r.n_hit) for r in found.orderBy("doc_id").collect()] == [(100_000, 100_000), (22, 20), (12, 0)]
+
+
 def test_toxicity_reads_disguised_words(spark):
     clean = [f"the {_words(20)} moron idiot trash" for _ in range(300)]
     model = toxicity.letter_model(toxicity.count_letters(_docs(spark, clean)))
