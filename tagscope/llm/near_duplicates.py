@@ -7,11 +7,13 @@ Signatures are cut into bands; documents that agree in a band are candidates.
 
 Equal sets are one class first and travel once. In each band's bucket all
 classes are compared with its best-connected member, which links most of a
-group in as many comparisons as it has members. Only where a bucket still holds
-several components are pairs between them compared as well, unless a document
-has so many shingles of its own that no link is possible; so no candidate is
-lost and no group is expanded into all its pairs. Every link is confirmed on
-the full sets. Components are found by passing the smallest id along links.
+group in as many comparisons as it has members. Where a bucket still holds
+several components, pairs between them are open. Most are ruled out by how
+their documents differ from the bucket's centre: two that are alike must share
+many of these differences, which edits of their own prevent. The rest are
+compared, so no candidate is lost and no group is expanded into all its pairs.
+Every link is confirmed on the full sets. Components are found by passing the
+smallest id along links.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.llm.columns import keep_ids, texts
@@ -92,8 +94,8 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are at least ``percent`` alike."""
+def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) with size_a, size_b and both (shared shingles); if they are at least half alike, also ``apart``, the shingles that only one has."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets: dict[int, np.ndarray] = {}
@@ -110,20 +112,66 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             return sets[doc_id]
 
         for batch in batches:
-            kept = []
-            for a, b, one, other in batch.itertuples(index=False):
-                left, right = of(a, one), of(b, other)
-                if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
-                    continue
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                if 100 * both >= percent * (len(left) + len(right) - both):
-                    kept.append((a, b))
-            yield pd.DataFrame(kept, columns=["a", "b"])
+            for i in range(0, len(batch), TOGETHER):
+                rows = []
+                for a, b, one, other in batch.iloc[i : i + TOGETHER].itertuples(index=False):
+                    left, right = of(a, one), of(b, other)
+                    both = len(np.intersect1d(left, right, assume_unique=True))
+                    near = 3 * both >= len(left) + len(right)
+                    rows.append((a, b, len(left), len(right), both, np.setxor1d(left, right, assume_unique=True).view(np.int64) if near else None))
+                yield pd.DataFrame(rows, columns=["a", "b", "size_a", "size_b", "both", "apart"])
 
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     own = stored(texts(keep_ids(docs.select("doc_id", "text"), needed)), "compared-texts")
     left = pairs.join(own.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
-    return left.join(own.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b").select("a", "b", "one", "other").mapInPandas(compare, "a bigint, b bigint")
+    both = left.join(own.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b").select("a", "b", "one", "other")
+    return both.mapInPandas(compare, "a bigint, b bigint, size_a bigint, size_b bigint, both bigint, apart array<bigint>")
+
+
+def _linked(percent: int) -> Column:
+    """Whether compared documents are at least ``percent`` alike."""
+    return 100 * F.col("both") >= percent * (F.col("size_a") + F.col("size_b") - F.col("both"))
+
+
+def _differences(members: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """``members`` (bucket, node, component, centre) that can have a link to another component, with ``common`` and ``excess``.
+
+    Let x and y differ from the centre in d(x) and d(y) shingles. They differ
+    from each other in d(x) + d(y) less twice the differences they share, and a
+    link allows (100 - percent) / (100 + percent) of their summed sizes. So
+    twice the shared differences must reach excess(x) + excess(y), where
+    excess is d less that part of the own size. ``common`` counts the
+    differences from the centre that any other member has as well: no more can
+    be shared. Both are null for members less than half like the centre.
+
+    Two members that are linked to the centre are in one component, so such a
+    member needs a partner that isn't. By the triangle inequality all partners
+    of members near enough to the centre are at least half like it, and counted.
+    """
+    near = compared.filter("apart is not null").withColumnsRenamed({"a": "node", "b": "centre"}).join(members.select("node", "centre").distinct(), ["node", "centre"], "left_semi")
+    owners = near.select("centre", "node", F.explode("apart").alias("shingle")).groupBy("centre", "shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    alone = owners.filter("n = 1").groupBy("centre", "node").agg(F.count("*").alias("alone"))
+    apart = F.col("size_a") + F.col("size_b") - 2 * F.col("both")
+    measured = near.join(alone, ["centre", "node"], "left").select(
+        "centre",
+        "node",
+        (apart - F.coalesce("alone", F.lit(0))).alias("common"),
+        # In parts of 100 + percent, to stay with whole numbers.
+        (apart * (100 + percent) - (100 - percent) * F.col("size_a")).alias("excess"),
+        _linked(150 - percent).alias("sure"),
+        _linked(percent).alias("linked"),
+    )
+    least = measured.groupBy("centre").agg(F.min("excess").alias("any"), F.min(F.when(~F.col("linked"), F.col("excess"))).alias("unlinked"))
+    partner = F.when(F.col("linked"), F.col("unlinked")).otherwise(F.col("any"))
+    possible = F.coalesce(2 * (100 + percent) * F.col("common") >= F.col("excess") + partner, F.lit(False))
+    checked = measured.join(least, "centre").select("centre", "node", "common", "excess", (~F.col("sure") | possible).alias("possible"))
+    return members.join(checked, ["centre", "node"], "left").filter("possible is null or possible").select("bucket", "node", "component", "centre", "common", "excess")
+
+
+def _several(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    buckets = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("bucket")
+    return stored(members.join(buckets, "bucket"), "buckets")
 
 
 def _reach(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -175,31 +223,35 @@ def group(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts without words have no shingles, are linked with nothing and stay.
     """
     signed = stored(texts(docs).mapInPandas(_sign, "doc_id bigint, n_shingles bigint, content binary, bands array<bigint>"), "signatures")
-    classes = stored(signed.filter("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("node"), F.min("bands").alias("bands")), "classes")
-    entries = classes.select("node", F.explode("bands").alias("bucket"))
+    classes = stored(signed.filter("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("n"), F.min("bands").alias("bands")), "classes")
+    entries = classes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     buckets = stored(entries.join(shared, "bucket"), "buckets")
     company = buckets.groupBy("node").agg(F.sum("size").alias("company"))
-    placed = stored(buckets.join(company, "node").select("bucket", "node", "company"), "buckets")
-    centres = stored(placed.groupBy("bucket").agg(F.max(F.struct("company", (-F.col("node")).alias("node"))).alias("most")).select("bucket", (-F.col("most.node")).alias("b")), "centres")
-    first = stored(placed.join(centres, "bucket").filter("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
-    links = stored(_confirmed(first, docs, percent), "links")
-
-    # Where a bucket still holds several components, compare the pairs between them, but for those compared before.
+    placed = stored(buckets.join(company, "node").select("bucket", "node", "n", "company"), "buckets")
+    centres = stored(placed.groupBy("bucket").agg(F.max(F.struct("company", (-F.col("node")).alias("node"), "n")).alias("most")).select("bucket", (-F.col("most.node")).alias("b"), F.col("most.n").alias("n_b")), "centres")
+    # With less than half the shingles of the other, no document is half like it; its text needn't travel.
+    first = stored(placed.join(centres, "bucket").filter("node <> b and n <= 2 * n_b and n_b <= 2 * n").select(F.col("node").alias("a"), "b").distinct(), "pairs")
+    compared = stored(_compared(first, docs), "compared")
+    links = compared.filter(_linked(percent)).select("a", "b")
+
+    # Where a bucket still holds several components, compare the pairs between them that its centre leaves possible.
     found = components(links)
-    open_ = placed.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    several = open_.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("bucket")
-    open_ = stored(open_.join(several, "bucket"), "buckets")
+    open_ = placed.join(centres.withColumnRenamed("b", "centre"), "bucket").filter("node <> centre").join(found, "node", "left")
+    open_ = _several(open_.select("bucket", "node", F.coalesce("component", "node").alias("component"), "centre"))
+    for _ in range(2):  # Once the members close to a centre are out, those further away share fewer differences.
+        open_ = _several(_differences(open_.select("bucket", "node", "component", "centre"), compared, percent))
     reach = _reach(open_.select("node").distinct(), docs, percent)
     open_ = open_.join(reach, "node")
     smallest = open_.groupBy("bucket").agg(F.min("size").alias("smallest"))
     open_ = stored(open_.join(smallest, "bucket").filter("reach >= smallest"), "buckets")
-    one, other = (open_.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "size", "reach")]) for x in "ab")
-    between = one.join(other, "bucket").filter("node_a > node_b and component_a <> component_b and size_a <= reach_b and size_b <= reach_a")
+    one, other = (open_.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "size", "reach", "common", "excess")]) for x in "ab")
+    shared = F.coalesce(2 * (100 + percent) * F.least("common_a", "common_b") >= F.col("excess_a") + F.col("excess_b"), F.lit(True))
+    between = one.join(other, "bucket").filter("node_a > node_b and component_a <> component_b and size_a <= reach_b and size_b <= reach_a").filter(shared)
     tested = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     more = stored(between.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
-        new = stored(_confirmed(more, docs, percent), "links")
+        new = stored(_compared(more, docs).filter(_linked(percent)).select("a", "b"), "links")
         if not new.isEmpty():
             found = components(links.union(new))
 

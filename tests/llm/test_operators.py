@@ -339,6 +339,27 @@ def test_near_duplicates_against_all_pairs(spark):
     assert near_duplicates.group(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """500 copies with edits of their own, a seventh of them too many for a link with the original, and two of those alike."""
+    rng = random.Random(3)
+    words = [f"o{i}" for i in range(150)]
+    texts = [" ".join(words)]
+    for n in range(500):
+        copy = list(words)
+        for at in rng.sample(range(3, 147), 5 if n % 7 == 0 else rng.randint(0, 2)):
+            copy[at] = f"n{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    texts.append(texts[1].replace("o149", "end"))
+    compared, compare = [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda pairs, docs: compared.append(pairs.count()) or compare(pairs, docs))
+    got = {r.doc_id: r.component_id for r in near_duplicates.group(_docs(spark, texts), 85).collect()}
+    sets = [{*near_duplicates.shingles(t).tolist()} for t in texts]
+    for a in range(len(texts)):
+        assert all(got[a] == got[b] for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
+    assert got[501] == got[1] and len(set(got.values())) > 20
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_encoder_keeps_no_long_pieces():
     """Made-up texts without spaces, each a single piece: ids equal the tokenizer's own, and nothing of them stays in memory."""
     from tokenizers import Tokenizer
