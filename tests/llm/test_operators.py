@@ -454,3 +454,12 @@ def test_hard_negatives(spark, monkeypatch, groups):
                 expected += [(i, j, n, r[1], -p, -r[0]) for n, r in enumerate(hard, 1)]
     assert got == sorted(expected) and len(got) > 500
     assert hard_negatives.mine(df.limit(0), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_hard_negatives_of_large_numbers(spark):
+    """Scores that a floating-point number can't hold differ by one; one row is far out."""
+    vectors = [([3e8, 1.0], 0), ([2e8, 3.0], 0), ([2e8, 0.0], 1), ([2e8, 1.0], 1), ([2e8, 4.0], 1), ([-1e30, 1.0], 1)]
+    df = spark.createDataFrame([(i, *v) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    s = 3 * 10**8 * 2 * 10**8
+    got = sorted(tuple(r) for r in hard_negatives.mine(df, F.col("vec_id") == 0, scale=1).collect())
+    assert got == [(0, 1, 1, 3, s + 3, s + 1), (0, 1, 2, 2, s + 3, s)]
