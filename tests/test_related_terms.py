@@ -161,3 +161,19 @@ def test_saved_words_are_looked_up_without_training(spark, small_dir, monkeypatc
     chosen = jobs.look_up_saved_words(spark, small_dir, vectors=folder, chosen=[one.upper(), "no-such-word"]).where("model = 'titles'").collect()
     assert [(r["rank"], r.neighbour) for r in sorted(chosen)] == [(r["rank"], r.neighbour) for r in sorted(rows) if r.model == "titles" and r.word == one]
     assert len(chosen) == 10
+
+
+def _shuffle_files(spark):
+    """Bytes of all files that this session's tasks keep for each other."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(i).length() for i in range(files.size()))
+
+
+def test_topics_move_little_data(spark):
+    """However often the titles are read, what a round leaves behind is as small as the vocabulary."""
+    groups = [[f"g{a}w{b}" for b in range(6)] for a in range(3)]
+    titles = spark.createDataFrame([(i, groups[i % 3][i % 4 : i % 4 + 3]) for i in range(30_000)], "id long, tokens array<string>").coalesce(2)
+    vocabulary = spark.createDataFrame([(w,) for g in groups for w in g], "word string")
+    before = _shuffle_files(spark)
+    assert topics.title_topics(titles, vocabulary, topics=3, k=6, rounds=5).count() == 18
+    assert _shuffle_files(spark) - before < 100_000
