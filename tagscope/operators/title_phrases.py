@@ -24,7 +24,9 @@ def belonging_pairs(places: DataFrame, units: DataFrame, meetings: int, factor:
         pairs = pairs.join(uses.select(F.col("unit").alias(side), F.col("uses").cast("decimal(19,0)").alias(f"{side}_uses")), side)
     # Decimals: the products pass 64 bits in large archives.
     by_chance = F.col("first_uses") * F.col("second_uses")
-    return pairs.where(F.col("met").cast("decimal(19,0)") * F.lit(total).cast("decimal(19,0)") >= by_chance * factor).select("first", "second")
+    good = pairs.where(F.col("met").cast("decimal(19,0)") * F.lit(total).cast("decimal(19,0)") >= by_chance * factor).select("first", "second")
+    # Written, the pairs have a known size, and Spark sends a small table to the places instead of shuffling all places.
+    return write_table(good, fresh_path(units.sparkSession, "belonging_pairs"))
 
 
 def join_phrases(tokens: DataFrame, rounds: int = 3, meetings: int = 20, factor: int = 20) -> DataFrame:

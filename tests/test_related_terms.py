@@ -8,12 +8,15 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tagscope.operators import embeddings, related, suggestions, topics
+from tagscope.operators import embeddings, related, suggestions, title_phrases, topics
 from tagscope.operators import tag_tree as trees
 from tagscope.plans import jobs
 from tagscope.plans.archive import Archive
 
 
+WORDS = [f"w{i}" for i in range(60)]
+
+
 def _related(rows, k=5, floor=0.5):
     """All pairs that share a word, compared one by one."""
     sets = {i: frozenset(w for w in words or [] if w) for i, words in rows}
@@ -177,3 +180,14 @@ def test_topics_move_little_data(spark):
     before = _shuffle_files(spark)
     assert topics.title_topics(titles, vocabulary, topics=3, k=6, rounds=5).count() == 18
     assert _shuffle_files(spark) - before < 100_000
+
+
+def test_phrases_move_little_data(spark):
+    """The places where two words meet stay where they are; only their counts and the titles with phrases move."""
+    rng = random.Random(5)
+    rows = [(i, 2015, ["visual", "studio", *rng.choices(WORDS, k=12)] if i % 50 == 0 else rng.choices(WORDS, k=14)) for i in range(20_000)]
+    titles = spark.createDataFrame(rows, "id long, year int, tokens array<string>").coalesce(2)
+    before = _shuffle_files(spark)
+    formed = title_phrases.phrases_per_year(title_phrases.join_phrases(titles, rounds=1)).collect()
+    assert [tuple(r) for r in formed] == [(2015, "visual studio", 400)]
+    assert _shuffle_files(spark) - before < 1_500_000
