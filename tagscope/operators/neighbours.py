@@ -2,10 +2,9 @@
 
 Exact (``cosine_top_k``)
     Queries and candidates are hashed into blocks of about ``block_rows``
-    vectors each. Every (query block, candidate block) pair becomes one row,
-    keyed by the pair so that pairs spread evenly over the tasks, and a
-    vectorised task multiplies the two normalised blocks and keeps, per
-    query, only the vectors at or above its (k+1)-th best similarity. The
+    vectors each. Every task pairs some query blocks with some candidate
+    blocks, which it reads from where they were shuffled once, multiplies two
+    normalised blocks at a time and keeps each query's ``k`` best. The
     final per-query ranking is a ``row_number() <= k`` window, which Spark
     pre-limits before the shuffle. No pair of vectors is ever a row of its
     own, and every block (hence every task) has a bounded size whatever the
@@ -118,27 +117,30 @@ def cosine_top_k(
     qid_type = dict(queries.dtypes)[query_id]
     cid_type = dict(candidates.dtypes)[candidate_id]
 
-    # Each block is copied once per block of the other side and the copies meet
-    # on the (query block, candidate block) key, so the pairs spread over the
-    # shuffle partitions and adaptive execution keeps each partition's bytes
-    # near its advisory size.
-    qb = _blocks(queries, query_id, vector, q_blocks, "q").select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).alias("c_block"))
-    cb = _blocks(candidates, candidate_id, vector, c_blocks, "c").select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("q_block"))
-    pairs = qb.join(cb, ["q_block", "c_block"])
+    # A task takes a part of the queries and a part of the candidates, some
+    # blocks each, and reads both where they are: no block is copied to meet
+    # the others, and a query leaves the task with its best candidates only.
+    q_parts = max(min(q_blocks, 32), math.ceil(q_blocks / 16))
+    qb = _blocks(queries, query_id, vector, q_blocks, "q").repartitionByRange(q_parts, "q_block")
+    cb = _blocks(candidates, candidate_id, vector, c_blocks, "c").repartitionByRange(math.ceil(c_blocks / 64), "c_block")
+    pairs = qb.hint("shuffle_replicate_nl").crossJoin(cb)
 
     def score(batches):
+        block, best = None, None  # all pairs of a query block come in a row
         for pdf in batches:
-            parts = []
-            for q_ids, q_vecs, c_ids, c_vecs in zip(pdf["q_ids"], pdf["q_vecs"], pdf["c_ids"], pdf["c_vecs"]):
+            for q_block, q_ids, q_vecs, c_ids, c_vecs in zip(pdf["q_block"], pdf["q_ids"], pdf["q_vecs"], pdf["c_ids"], pdf["c_vecs"]):
                 q_mat = np.asarray(q_vecs, dtype=np.float64).reshape(-1, dim)
                 c_mat = np.asarray(c_vecs, dtype=np.float64).reshape(-1, dim)
-                parts.append(_best(np.asarray(q_ids), q_mat, np.asarray(c_ids), c_mat, k, exclude_self))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    hits = pairs.select("q_ids", "q_vecs", "c_ids", "c_vecs").mapInPandas(
+                found = _best(np.asarray(q_ids), q_mat, np.asarray(c_ids), c_mat, k, exclude_self)
+                if q_block == block:
+                    found = pd.concat([best, found]).sort_values(["qid", "similarity", "cid"], ascending=[True, False, True]).groupby("qid").head(k)
+                elif best is not None:
+                    yield best
+                block, best = q_block, found
+        if best is not None:
+            yield best
+
+    hits = pairs.select("q_block", "q_ids", "q_vecs", "c_ids", "c_vecs").mapInPandas(
         score, f"qid {qid_type}, cid {cid_type}, similarity double"
     )
     window = Window.partitionBy("qid").orderBy(F.desc("similarity"), F.asc("cid"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagscope.operators import embeddings, related, suggestions, title_phrases, topics
+from tagscope.operators import embeddings, neighbours, related, suggestions, title_phrases, topics
 from tagscope.operators import tag_tree as trees
 from tagscope.plans import jobs
 from tagscope.plans.archive import Archive
@@ -167,9 +168,22 @@ def test_saved_words_are_looked_up_without_training(spark, small_dir, monkeypatc
 
 
 def _shuffle_files(spark):
-    """Bytes of all files that this session's tasks keep for each other."""
+    """Name and bytes of the files that this session's tasks keep for each other."""
     files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-    return sum(files.apply(i).length() for i in range(files.size()))
+    return {files.apply(i).getName(): files.apply(i).length() for i in range(files.size())}
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins as large tables have them."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _moved(spark, before):
+    """Bytes of such files that are new."""
+    return sum(n for name, n in _shuffle_files(spark).items() if name not in before)
 
 
 def test_topics_move_little_data(spark):
@@ -179,7 +193,7 @@ def test_topics_move_little_data(spark):
     vocabulary = spark.createDataFrame([(w,) for g in groups for w in g], "word string")
     before = _shuffle_files(spark)
     assert topics.title_topics(titles, vocabulary, topics=3, k=6, rounds=5).count() == 18
-    assert _shuffle_files(spark) - before < 100_000
+    assert _moved(spark, before) < 100_000
 
 
 def test_phrases_move_little_data(spark):
@@ -190,4 +204,18 @@ def test_phrases_move_little_data(spark):
     before = _shuffle_files(spark)
     formed = title_phrases.phrases_per_year(title_phrases.join_phrases(titles, rounds=1)).collect()
     assert [tuple(r) for r in formed] == [(2015, "visual studio", 400)]
-    assert _shuffle_files(spark) - before < 1_500_000
+    assert _moved(spark, before) < 1_500_000
+
+
+def test_exact_neighbours_copy_no_vectors(spark, no_broadcasts):
+    """However many blocks there are, a vector is shuffled once as a query and once as a candidate."""
+    values = np.random.default_rng(8).standard_normal((4000, 64))
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(values.tolist())], "vec_id long, embedding array<double>").coalesce(2)
+    before = _shuffle_files(spark)
+    rows = neighbours.embedding_neighbours(vectors, 3, block_rows=200).collect()
+    moved = _moved(spark, before)
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    scores = unit @ unit.T - 2 * np.eye(len(unit))
+    best = np.argsort(-scores, axis=1)[:, :3]
+    assert sorted((r.vec_id, r["rank"], r.neighbour_id) for r in rows) == [(i, n + 1, j) for i, found in enumerate(best.tolist()) for n, j in enumerate(found)]
+    assert moved < 4 * values.nbytes
