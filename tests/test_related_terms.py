@@ -207,6 +207,17 @@ def test_phrases_move_little_data(spark):
     assert _moved(spark, before) < 1_500_000
 
 
+def test_related_questions_move_little_data(spark, no_broadcasts):
+    """Titles that have close neighbours don't ask with their small subsets of words."""
+    rng = random.Random(7)
+    rows = [(i, [*(f"s{i % 300}w{n}" for n in range(7)), f"v{rng.randrange(10**6)}"]) for i in range(3000)]
+    titles = spark.createDataFrame(rows, "id long, tokens array<string>").coalesce(2)
+    before = _shuffle_files(spark)
+    got = sorted(tuple(r) for r in related.related_questions(titles).collect())
+    assert got == _related(rows)
+    assert _moved(spark, before) < 12_000_000
+
+
 def test_exact_neighbours_copy_no_vectors(spark, no_broadcasts):
     """However many blocks there are, a vector is shuffled once as a query and once as a candidate."""
     values = np.random.default_rng(8).standard_normal((4000, 64))
