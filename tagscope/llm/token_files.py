@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagscope.llm.columns import texts
-from tagscope.llm.storage import partitions, stored
+from tagscope.llm.storage import partitions, stored, writing
 from tagscope.llm.tokens import encoder
 
 #: Ids after which a block is closed.
@@ -57,6 +57,18 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out
 
 
+def narrow(ids: bytes) -> bytes:
+    """Ids of four bytes in two bytes each if all fit, after a byte that tells their width."""
+    numbers = np.frombuffer(ids, "<u4")
+    width = 2 if numbers.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + numbers.astype(f"<u{width}").tobytes()
+
+
+def widen(stored_ids: bytes) -> np.ndarray:
+    """The numbers that narrow() stored."""
+    return np.frombuffer(stored_ids, f"<u{stored_ids[0]}", offset=1)
+
+
 def write_corpus(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> None:
     """Encodes every text, with ``end_id`` after each, into a new corpus folder.
 
@@ -69,12 +81,12 @@ def write_corpus(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [x + end for x in encoder(tokenizer).encode(batch["text"].tolist())]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [narrow(x + end) for x in encoder(tokenizer).encode(batch["text"].tolist())]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            new = np.bincount(np.frombuffer(b"".join(batch["ids"]), "<u4"))
+            new = np.bincount(np.concatenate([widen(x) for x in batch["ids"]])) if len(batch) else total[:0]
             total = np.pad(total, (0, max(0, len(new) - len(total))))
             total[: len(new)] += new
         used = np.flatnonzero(total)
@@ -82,15 +94,17 @@ def write_corpus(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
 
     encoded = stored(texts(docs).mapInPandas(encode, "doc_id bigint, ids binary"), "token-ids")
     uses = encoded.select("ids").mapInPandas(count, "id bigint, uses bigint").groupBy("id").agg(F.sum("uses").alias("uses"))
-    ranked = uses.toPandas().sort_values(["uses", "id"], ascending=[False, True])["id"].to_numpy()  # one number an id of the vocabulary
+    with writing(spark):
+        counted = uses.toPandas()  # one number an id of the vocabulary
+    ranked = counted.sort_values(["uses", "id"], ascending=[False, True])["id"].to_numpy()
     spark.createDataFrame([(i, int(x)) for i, x in enumerate(ranked)], "rank int, id bigint").coalesce(1).write.parquet(f"{folder}/ranks")
     rank = np.zeros(int(ranked.max(initial=0)) + 1, np.uint32)
     rank[ranked] = np.arange(len(ranked))
     table = spark.sparkContext.broadcast(rank)
 
-    def block(shard: int, number: int, doc_ids: list[int], ids: list[bytes]) -> tuple:
-        control, data = pack_ranks(table.value[np.frombuffer(b"".join(ids), "<u4")])
-        return shard, number, doc_ids, [len(x) // 4 for x in ids], control, data
+    def block(shard: int, number: int, doc_ids: list[int], ids: list[np.ndarray]) -> tuple:
+        control, data = pack_ranks(table.value[np.concatenate(ids)])
+        return shard, number, doc_ids, [len(x) for x in ids], control, data
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, size, doc_ids, ids, shard = 0, 0, [], [], 0
@@ -98,21 +112,20 @@ def write_corpus(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
         for batch in batches:
             for shard, doc_id, x in batch.itertuples(index=False):
                 doc_ids.append(doc_id)
-                ids.append(x)
-                size += len(x) // 4
+                ids.append(widen(x))
+                size += len(ids[-1])
                 if size >= BLOCK:
                     yield pd.DataFrame([block(shard, number, doc_ids, ids)], columns=names)
                     number, size, doc_ids, ids = number + 1, 0, [], []
         if ids:
             yield pd.DataFrame([block(shard, number, doc_ids, ids)], columns=names)
 
-    (
-        encoded.repartitionByRange(partitions(spark), "doc_id")
-        .sortWithinPartitions("doc_id")
-        .select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
-        .mapInPandas(pack, "shard int, block int, doc_ids array<bigint>, lengths array<bigint>, control binary, data binary")
-        .write.parquet(f"{folder}/blocks")
+    ordered = encoded.repartitionByRange(partitions(spark), "doc_id").sortWithinPartitions("doc_id")
+    blocks = ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "ids").mapInPandas(
+        pack, "shard int, block int, doc_ids array<bigint>, lengths array<bigint>, control binary, data binary"
     )
+    with writing(spark):
+        blocks.write.parquet(f"{folder}/blocks")
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:

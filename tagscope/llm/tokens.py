@@ -10,6 +10,7 @@ encoding every text from its start.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Sequence
 from functools import cache
@@ -17,11 +18,11 @@ from functools import cache
 import numpy as np
 
 #: Bytes of pieces and ids that a worker keeps, about; beyond, it starts its cache anew.
-CACHE = 120_000_000
+CACHE = 100_000_000
 #: Characters of the longest piece that is kept. Text without spaces is one piece and hardly ever comes again.
 LONGEST = 64
 #: Characters that are cut into pieces at once.
-AT_ONCE = 1_000_000
+AT_ONCE = 500_000
 #: New pieces that are encoded as one text, with separators between them.
 TOGETHER = 400
 CUT = re.compile(r" (?=\S)")
@@ -33,6 +34,8 @@ class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, file: str) -> None:
+        # A task has one core: threads of the library's own would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._model = Tokenizer.from_file(file)
@@ -64,9 +67,9 @@ class Encoder:
             self._later.clear()
             self._first.clear()
             self.held = 0
-        first = {pieces[0] for pieces in cut} - self._first.keys()
+        first = {pieces[0] for pieces in cut}.difference(self._first)
         self._first |= {p: np.array(self._ids(p), "<u4").tobytes() for p in first}
-        later = set().union(*[pieces[1:] for pieces in cut]) - self._later.keys()
+        later = set().union(*[pieces[1:] for pieces in cut]).difference(self._later)
         self._learn(later)
         found = self._later.__getitem__
         out = [self._first[pieces[0]] + b"".join(map(found, pieces[1:])) for pieces in cut]
@@ -92,8 +95,8 @@ class Encoder:
                 continue
             data = ids.tobytes()
             self._later.update(zip(part, [data[a + 4 : b] for a, b in zip(at, [*at[1:], len(data)], strict=True)], strict=True))
-        for p in odd:
-            self._later[p] = np.array(self._ids(" " + p), "<u4").tobytes()
+        for p, found in zip(odd, self._model.encode_batch_fast([" " + p for p in odd], add_special_tokens=False), strict=True):
+            self._later[p] = np.array(found.ids, "<u4").tobytes()
 
 
 @cache

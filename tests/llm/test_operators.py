@@ -317,6 +317,24 @@ def test_token_files_round_trip(spark):
         at += len(r.ids) // 4
 
 
+def test_ids_travel_in_two_bytes_where_they_fit():
+    for numbers, width in (([0, 7, 65535], 2), ([0, 65536, 2**32 - 1], 4)):
+        kept = token_files.narrow(np.array(numbers, "<u4").tobytes())
+        assert len(kept) == 1 + width * len(numbers) and token_files.widen(kept).tolist() == numbers
+
+
+def test_token_files_count_and_write_few_rows_at_a_time(spark, monkeypatch):
+    """Workers hold a batch of ids in several forms, so the steps that read all of them run with small batches."""
+    docs, folder = _docs(spark, ["a b", "c"]), fresh_path(spark, "corpus-test")
+    seen, name = {}, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    count, write = type(docs).toPandas, type(docs.write).parquet
+    monkeypatch.setattr(type(docs), "toPandas", lambda df: seen.update(count=spark.conf.get(name)) or count(df))
+    monkeypatch.setattr(type(docs.write), "parquet", lambda to, path, *rest, **more: seen.update({path: spark.conf.get(name)}) or write(to, path, *rest, **more))
+    token_files.write_corpus(docs, folder, _tokenizer("byte_bpe_50k.json"))
+    assert seen["count"] == seen[f"{folder}/blocks"] == "1000" and spark.conf.get(name) == before
+
+
 def test_near_duplicates_against_all_pairs(spark):
     texts = []
     for _ in range(12):
